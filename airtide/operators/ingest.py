@@ -3,7 +3,7 @@
 The weather reply is column-shaped: five parallel arrays, one element per
 hour. The air-quality reply is one object per station and hour holding a
 pollutant-to-reading map. Both are flattened with array and struct
-functions on the executors (``transform``, ``inline``), never with Python.
+functions on the executors (``arrays_zip``, ``posexplode``, ``inline``), never with Python.
 
 Rows the raw tables would refuse are not dropped silently and do not abort a
 batch: each gets a list of reasons, and the jobs send them to a quarantine
@@ -52,7 +52,7 @@ def _good_replies(feed: DataFrame, distinct: bool) -> DataFrame:
     return distinct_fetches(ok) if distinct else ok
 
 
-def flatten_hourly(feed: DataFrame, distinct: bool = True) -> DataFrame:
+def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False) -> DataFrame:
     """One row per reported hour of every good forecast reply.
 
     Position ``i`` (1-based) gives a row only while it lies within all five
@@ -61,22 +61,33 @@ def flatten_hourly(feed: DataFrame, distinct: bool = True) -> DataFrame:
     NULL. With ``distinct`` the redelivered copies of a reply count once;
     loads that keep the newest reading per key can skip that shuffle.
 
+    The arrays are zipped, cut to the shortest and exploded by a generator;
+    every per-hour conversion is then a plain column expression, so it runs
+    in whole-stage generated code rather than inside a lambda.
+
+    With ``with_city_name`` the normalized city is added as ``city_name``,
+    computed once per reply rather than once per hour.
+
     Columns: fetch_id, city, position, time, temperature, humidity, windspeed, precipitation.
     """
-    parsed = _good_replies(feed, distinct).select(
-        "fetch_id", "city", parse_body("body", WEATHER_PAYLOAD).alias("p")
+    keep = ["fetch_id", "city"] + (["city_name"] if with_city_name else [])
+    per_reply = ["fetch_id", "city"] + ([normalize_slug("city").alias("city_name")] if with_city_name else [])
+    arrays = (
+        _good_replies(feed, distinct)
+        .select(*per_reply, parse_body("body", WEATHER_PAYLOAD).alias("p"))
+        .select(*keep, *[F.col(f"p.hourly.{a}").alias(a) for a in WEATHER_ARRAYS])
+    )
+    cols = [F.col(a) for a in WEATHER_ARRAYS]
+    all_present = reduce(lambda x, y: x & y, [c.isNotNull() for c in cols])
+    n = F.least(*[F.size(c) for c in cols])
+    hours = F.when(all_present, F.slice(F.arrays_zip(*cols), 1, n))
+    exploded = arrays.select(*keep, F.posexplode(hours).alias("i", "h"))
+    return exploded.select(
+        *keep,
+        (F.col("i") + 1).cast("int").alias("position"),
+        F.col("h")["time"].alias("time"),
+        *[json_number(F.col("h")[a]).alias(out) for a, out in _MEASURES.items()],
     )
-    arrays = {a: F.col(f"p.hourly.{a}") for a in WEATHER_ARRAYS}
-    all_present = reduce(lambda x, y: x & y, [c.isNotNull() for c in arrays.values()])
-    n = F.when(all_present, F.least(*[F.size(c) for c in arrays.values()])).otherwise(F.lit(0))
-
-    def hour(i: Column) -> Column:
-        fields = [i.cast("int").alias("position"), F.get(arrays["time"], i - 1).alias("time")]
-        fields += [json_number(F.get(arrays[a], i - 1)).alias(out) for a, out in _MEASURES.items()]
-        return F.struct(*fields)
-
-    hours = F.when(n > 0, F.transform(F.sequence(F.lit(1), n), hour))
-    return parsed.select("fetch_id", "city", F.inline(hours))
 
 
 def weather_reasons(timestamp: Column, city: Column) -> Column:
@@ -94,18 +105,21 @@ def typed_weather(flat: DataFrame) -> DataFrame:
     Columns: fetch_id, position, timestamp, city, temperature, humidity,
     windspeed, precipitation, reasons, plus the reply's ``raw_city`` and ``raw_time``.
     """
-    ts = parse_weather_time("time")
-    city = normalize_slug("city")
-    return flat.where(F.col("temperature").isNotNull()).select(
+    city = F.col("city_name") if "city_name" in flat.columns else normalize_slug("city")
+    typed = flat.where(F.col("temperature").isNotNull()).select(
         "fetch_id",
         "position",
-        ts.alias("timestamp"),
-        city.alias("city"),
+        parse_weather_time("time").alias("timestamp"),
+        city.alias("_city"),
         *[round_measure(m).alias(m) for m in _MEASURES.values()],
-        weather_reasons(ts, city).alias(REASONS),
         F.col("city").alias("raw_city"),
         F.col("time").alias("raw_time"),
     )
+    # Reasons refer to the computed columns, so the parsing is not repeated for them.
+    return typed.select(
+        "fetch_id", "position", "timestamp", F.col("_city").alias("city"), *_MEASURES.values(),
+        weather_reasons(F.col("timestamp"), F.col("_city")).alias(REASONS), "raw_city", "raw_time",
+    )
 
 
 WEATHER_READING_COLUMNS = ("fetch_id", "position", "timestamp", "city", "temperature", "humidity", "windspeed", "precipitation")

@@ -32,12 +32,12 @@ def flatten_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_weather_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed hourly weather readings that the raw table accepts."""
-    return ingest.clean_weather(ingest.flatten_hourly(weather_feed(spark, root)))
+    return ingest.clean_weather(ingest.flatten_hourly(weather_feed(spark, root), with_city_name=True))
 
 
 def weather_rejects(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Flattened hours the raw weather table would refuse, written to the quarantine table."""
-    rejected = ingest.weather_rejects(ingest.flatten_hourly(weather_feed(spark, root)))
+    rejected = ingest.weather_rejects(ingest.flatten_hourly(weather_feed(spark, root), with_city_name=True))
     wh = warehouse_or_fresh(spark, warehouse, "quarantine")
     return materialize_table(rejected, f"{wh}/quarantine/weather_rejects")
 
@@ -79,7 +79,7 @@ def forecast_revision_spread(spark: SparkSession, root: str) -> DataFrame:
     """
     # Redelivered copies of a reply collapse in the per-reply aggregation, so
     # the replies need no separate de-duplication shuffle.
-    readings = ingest.clean_weather(ingest.flatten_hourly(weather_feed(spark, root), distinct=False))
+    readings = ingest.clean_weather(ingest.flatten_hourly(weather_feed(spark, root), distinct=False, with_city_name=True))
     per_fetch = readings.groupBy("city", "timestamp", "fetch_id").agg(
         F.max_by("temperature", "position").alias("temperature"))
     spread = per_fetch.groupBy("city", "timestamp").agg(

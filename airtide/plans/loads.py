@@ -38,7 +38,7 @@ def load_weather(spark: SparkSession, feed: DataFrame, table: str, quarantine: s
     Redelivered copies need no de-duplication: the upsert keeps, per key,
     the reading of the newest fetch, then the later position in it.
     """
-    typed = ingest.typed_weather(ingest.flatten_hourly(feed, distinct=False))
+    typed = ingest.typed_weather(ingest.flatten_hourly(feed, distinct=False, with_city_name=True))
     scratch = fresh_dir(spark, "weather-batch")
     try:
         typed.write.parquet(scratch)
