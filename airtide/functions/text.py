@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from airtide.functions._util import as_col
 
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+# The white-space characters stripped at ingest: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def trim_spaces(c) -> Column:
@@ -23,7 +24,7 @@ def trim_spaces(c) -> Column:
 
 def trim_whitespace(c) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(as_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
 def normalize_name(c) -> Column:

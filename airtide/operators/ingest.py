@@ -34,7 +34,7 @@ from airtide.schemas import (
     WEATHER_CITY_MAX_LENGTH,
     WEATHER_PAYLOAD,
 )
-from airtide.sources.payloads import distinct_fetches, is_json_object, parse_body
+from airtide.sources.payloads import distinct_fetches, is_json_object, parse_body, spread_small_input
 
 REASONS = "reasons"
 
@@ -49,7 +49,7 @@ _MEASURES = {
 
 def _good_replies(feed: DataFrame, distinct: bool) -> DataFrame:
     ok = feed.where(F.col("http_status") == 200)
-    return distinct_fetches(ok) if distinct else ok
+    return distinct_fetches(ok) if distinct else spread_small_input(ok)
 
 
 def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False) -> DataFrame:
@@ -153,10 +153,8 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
     parsed = _good_replies(feed, distinct).select(
         "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p")
     )
-    readings = F.filter(
-        F.array(*[F.struct(F.lit(k.upper()).alias("pollutant_type"), p["data"]["iaqi"][k]["v"].alias("v")) for k in keys]),
-        lambda r: r["v"].isNotNull(),
-    )
+    readings = F.array(*[F.struct(F.lit(k.upper()).alias("pollutant_type"), p["data"]["iaqi"][k]["v"].alias("v"))
+                         for k in keys])
     usable = (p["status"] == "ok") & p["data"]["time"]["s"].isNotNull()
     return (
         parsed.where(usable)
@@ -167,6 +165,7 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
             F.coalesce(p["data"]["city"]["name"], F.col("city_name")).alias("station_name"),
             F.inline(readings),
         )
+        .where(F.col("v").isNotNull())
         .select(
             "fetch_id",
             "timestamp",

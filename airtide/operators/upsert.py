@@ -9,8 +9,9 @@ Parquet has no ``MERGE``. The upsert therefore:
 4. writes the merged days to a scratch folder in the shared checkpoint
    area, which cuts the lineage and keeps the read of the table apart from
    its overwrite;
-5. gives new keys dense ids above the table's largest id, bucketed by a hash
-   of the key so no single task numbers all new rows;
+5. gives new keys dense ids above the table's id high-water mark, bucketed
+   by a hash of the key so no single task numbers all new rows; the mark is
+   raised before the rows are written, so ids are never handed out twice;
 6. overwrites just those day partitions (dynamic partition overwrite); the
    files of every other day stay as they are.
 
@@ -133,24 +134,43 @@ def newest_per_key(batch: DataFrame, layout: RawTable) -> DataFrame:
                        F.col("w")[VERSION].alias(VERSION))
 
 
-def assign_dense_ids(rows: DataFrame, keys, base: int, buckets: int, id_col: str = "id") -> DataFrame:
+def _bucket(keys, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def assign_dense_ids(rows: DataFrame, keys, base: int, sizes: dict[int, int], buckets: int,
+                     id_col: str = "id") -> DataFrame:
     """Number rows base+1, base+2, ... without a global sort.
 
-    Rows are spread over ``buckets`` by a hash of their (unique) key, numbered
-    inside each bucket by key order, and shifted by the running total of the
-    bucket sizes. The bucket-size table has at most ``buckets`` rows, so
-    broadcasting it is bounded. The numbering depends only on the data.
+    Rows are spread over ``buckets`` by a hash of their (unique) key and
+    numbered inside each bucket by key order; ``sizes`` (bucket to row
+    count, at most ``buckets`` entries) gives each bucket its starting
+    offset. The numbering depends only on the data.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    with_bucket = rows.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
+    offsets, running = [], 0
+    for b in range(buckets):
+        offsets.append(running)
+        running += sizes.get(b, 0)
+    start = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
     ordered = Window.partitionBy("_bucket").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-    numbered = with_bucket.withColumn("_rn", F.row_number().over(ordered)).join(F.broadcast(offsets), "_bucket")
-    return numbered.withColumn(id_col, F.lit(base) + F.col("_offset") + F.col("_rn")).drop("_bucket", "_offset", "_rn")
+    numbered = rows.withColumn("_bucket", _bucket(keys, buckets)).withColumn("_rn", F.row_number().over(ordered))
+    return numbered.withColumn(id_col, F.lit(base) + start + F.col("_rn")).drop("_bucket", "_rn")
+
+
+HIGH_WATER = "_id_high_water"
+
+
+def _read_high_water(spark: SparkSession, path: str, layout: RawTable) -> int:
+    """Largest id ever handed out; kept beside the table so loads need not scan every id."""
+    mark = f"{path}/{HIGH_WATER}"
+    if _hadoop_exists(spark, mark):
+        return spark.read.parquet(mark).first()[0]
+    return read_raw(spark, path, layout).agg(F.max("id")).first()[0] or 0
+
+
+def _write_high_water(spark: SparkSession, path: str, value: int) -> None:
+    spark.createDataFrame([(value,)], "high_water bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/{HIGH_WATER}")
 
 
 def upsert(
@@ -169,7 +189,7 @@ def upsert(
     winners = newest_per_key(batch, layout).withColumn(DAY, F.col(layout.time_col).cast("date"))
 
     # The touched days are a short list (one entry per calendar day in the batch).
-    days = [r[DAY] for r in winners.select(DAY).distinct().collect()]
+    days = [r[0] for r in batch.select(F.col(layout.time_col).cast("date")).distinct().collect()]
     if not days:
         return {"days": 0, "updated": 0, "inserted": 0}
 
@@ -204,21 +224,25 @@ def upsert(
         (in_t & take_b).alias("_updated"),
     )
 
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scratch = fresh_dir(spark, "upsert")
     try:
         merged.write.mode("errorifexists").parquet(scratch)
         staged = spark.read.parquet(scratch)
-        counts = staged.agg(F.count_if(NEW).alias("n"), F.count_if("_updated").alias("u")).first()
-        inserted, updated = counts["n"], counts["u"]
-        old = staged.where(~F.col(NEW)).drop(NEW, "_updated")
+        # One small aggregate: rows per id bucket among new keys, and the updated count.
+        per_bucket = staged.groupBy(F.when(F.col(NEW), _bucket(layout.keys, buckets)).alias("b")).agg(
+            F.count_if(NEW).alias("n"), F.count_if("_updated").alias("u")).collect()
+        sizes = {r["b"]: r["n"] for r in per_bucket if r["b"] is not None}
+        inserted, updated = sum(sizes.values()), sum(r["u"] for r in per_bucket)
+        out = staged.where(~F.col(NEW)).drop(NEW, "_updated")
         if inserted:
-            base = read_raw(spark, path, layout).agg(F.max("id")).first()[0] or 0
-            new = assign_dense_ids(
-                staged.where(F.col(NEW)).drop("id", NEW, "_updated"), layout.keys, base,
-                int(spark.conf.get("spark.sql.shuffle.partitions")),
-            )
-            old = old.unionByName(new)
-        _write_days(old.select(*layout.stored_schema.fieldNames()), path)
+            base = _read_high_water(spark, path, layout)
+            # Reserve the ids before writing rows: a failed write leaves a gap, never a duplicate.
+            _write_high_water(spark, path, base + inserted)
+            new = assign_dense_ids(staged.where(F.col(NEW)).drop("id", NEW, "_updated"), layout.keys, base,
+                                   sizes, buckets)
+            out = out.unionByName(new)
+        _write_days(out.select(*layout.stored_schema.fieldNames()), path)
     finally:
         remove_own_dir(spark, scratch)
     return {"days": len(days), "updated": updated, "inserted": inserted}

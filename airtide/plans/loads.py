@@ -10,6 +10,7 @@ whole run, leaves the tables as they are.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +108,11 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
     """
     clock = run_clock or utc_now()
     wh = _prepare(spark, root, warehouse, "daily")
-    weather = ingest_weather(spark, root, wh, clock)
-    air = ingest_air_quality(spark, root, wh, clock)
+    # The two loads touch different tables, so they run side by side and share the executors.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        weather_job = pool.submit(ingest_weather, spark, root, wh, clock)
+        air_job = pool.submit(ingest_air_quality, spark, root, wh, clock)
+        weather, air = weather_job.result(), air_job.result()
     gate_tables(spark, {"weather_hourly": weather, "air_quality": air}, 1)
 
     rel = all_relations(weather, air, loaded_at=clock.replace(tzinfo=dt.timezone.utc))

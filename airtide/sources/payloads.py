@@ -53,3 +53,15 @@ def distinct_fetches(feed: DataFrame) -> DataFrame:
     the shuffle, so a fetch delivered very many times does not overload one task.
     """
     return feed.dropDuplicates(["fetch_id"])
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch that arrives in fewer partitions than the cluster has cores.
+
+    Parsing replies is CPU work that happens before any shuffle, so a small
+    batch stored in one file would be parsed by one core. Such a batch is
+    redistributed round-robin; a large input already has many splits and is
+    returned unchanged, so it is never shuffled by this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
