@@ -212,12 +212,13 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
                         to_condition=None) -> DataFrame:
     """Child rows whose non-NULL key has no parent, after filtering both sides; duplicates kept.
 
-    A left anti join: the parent side is shuffled (or broadcast by adaptive
-    execution when its measured size is small), never collected.
+    A left anti join against the distinct parent keys: adaptive execution
+    broadcasts them when their measured size is small and otherwise splits
+    a skewed child key across tasks; nothing is collected.
     """
     kids = _scope(child, from_condition).where(F.col(column).isNotNull())
     keys = _scope(parent, to_condition).select(F.col(field).alias("_parent_key")).where(
-        F.col("_parent_key").isNotNull())
+        F.col("_parent_key").isNotNull()).distinct()
     return kids.join(keys, kids[column] == keys["_parent_key"], "left_anti")
 
 

@@ -47,9 +47,8 @@ _MEASURES = {
 }
 
 
-def _good_replies(feed: DataFrame, distinct: bool) -> DataFrame:
-    ok = feed.where(F.col("http_status") == 200)
-    return distinct_fetches(ok) if distinct else spread_small_input(ok)
+def _good_replies(feed: DataFrame) -> DataFrame:
+    return spread_small_input(feed.where(F.col("http_status") == 200))
 
 
 def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False) -> DataFrame:
@@ -58,8 +57,10 @@ def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool
     Position ``i`` (1-based) gives a row only while it lies within all five
     arrays, so a ragged reply stops at its shortest array and a reply missing
     an array gives no rows. Measures are lenient JSON numbers; NaN becomes
-    NULL. With ``distinct`` the redelivered copies of a reply count once;
-    loads that keep the newest reading per key can skip that shuffle.
+    NULL. With ``distinct`` the redelivered copies of a reply count once:
+    copies are identical, so their small flattened rows are de-duplicated
+    rather than their bodies. Loads that keep the newest reading per key can
+    skip that shuffle.
 
     The arrays are zipped, cut to the shortest and exploded by a generator;
     every per-hour conversion is then a plain column expression, so it runs
@@ -73,7 +74,7 @@ def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool
     keep = ["fetch_id", "city"] + (["city_name"] if with_city_name else [])
     per_reply = ["fetch_id", "city"] + ([normalize_slug("city").alias("city_name")] if with_city_name else [])
     arrays = (
-        _good_replies(feed, distinct)
+        _good_replies(feed)
         .select(*per_reply, parse_body("body", WEATHER_PAYLOAD).alias("p"))
         .select(*keep, *[F.col(f"p.hourly.{a}").alias(a) for a in WEATHER_ARRAYS])
     )
@@ -82,12 +83,13 @@ def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool
     n = F.least(*[F.size(c) for c in cols])
     hours = F.when(all_present, F.slice(F.arrays_zip(*cols), 1, n))
     exploded = arrays.select(*keep, F.posexplode(hours).alias("i", "h"))
-    return exploded.select(
+    rows = exploded.select(
         *keep,
         (F.col("i") + 1).cast("int").alias("position"),
         F.col("h")["time"].alias("time"),
         *[json_number(F.col("h")[a]).alias(out) for a, out in _MEASURES.items()],
     )
+    return rows.dropDuplicates(["fetch_id", "position"]) if distinct else rows
 
 
 def weather_reasons(timestamp: Column, city: Column) -> Column:
@@ -145,18 +147,19 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
     A reply counts when its status is exactly 'ok' and it carries a time
     text. Only the listed lower-case keys are read; others (co, so2, weather
     codes) are ignored. City is the request slug as a name; the station
-    falls back to it when the reply names none.
+    falls back to it when the reply names none. With ``distinct`` the
+    readings of redelivered copies count once.
 
     Columns: fetch_id, timestamp (text), value, pollutant_type, city_name, station_name, unit.
     """
     p = F.col("p")
-    parsed = _good_replies(feed, distinct).select(
+    parsed = _good_replies(feed).select(
         "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p")
     )
     readings = F.array(*[F.struct(F.lit(k.upper()).alias("pollutant_type"), p["data"]["iaqi"][k]["v"].alias("v"))
                          for k in keys])
     usable = (p["status"] == "ok") & p["data"]["time"]["s"].isNotNull()
-    return (
+    rows = (
         parsed.where(usable)
         .select(
             "fetch_id",
@@ -176,6 +179,7 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
             F.lit(AQI_UNIT).alias("unit"),
         )
     )
+    return rows.dropDuplicates(["fetch_id", "pollutant_type"]) if distinct else rows
 
 
 AIR_QUALITY_READING_COLUMNS = ("fetch_id", "timestamp", "city", "location", "parameter", "value", "unit")
@@ -231,7 +235,7 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
     Columns: feed, fetch_id, city, http_status, reason.
     """
     def common(feed: DataFrame, schema) -> tuple[DataFrame, Column, Column]:
-        parsed = distinct_fetches(feed).withColumn("p", parse_body("body", schema))
+        parsed = spread_small_input(feed).withColumn("p", parse_body("body", schema))
         body = F.col("body")
         first = (
             F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
@@ -255,7 +259,9 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
         .when(F.coalesce(no_readings, F.lit(True)), F.lit("no_readings"))
         .alias("reason"),
     )
-    return weather.unionByName(aqi).where(F.col("reason").isNotNull())
+    # Redelivered copies are identical, so their one-line verdicts are de-duplicated, not their bodies.
+    return distinct_fetches(weather.where(F.col("reason").isNotNull())).unionByName(
+        distinct_fetches(aqi.where(F.col("reason").isNotNull())))
 
 
 def request_day(requested_at) -> Column:
@@ -271,15 +277,15 @@ def api_failure_rates(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame
     (air quality) a reply whose status is not exactly 'ok'.
     """
     def rates(feed: DataFrame, name: str, schema, check_status: bool) -> DataFrame:
-        parsed = distinct_fetches(feed).withColumn("p", parse_body("body", schema))
+        parsed = spread_small_input(feed).withColumn("p", parse_body("body", schema))
         failed = (F.col("http_status").isNull() | (F.col("http_status") != 200)
                   | ~is_json_object("body", F.col("p")))
         if check_status:
             failed = failed | F.col("p")["status"].isNull() | (F.col("p")["status"] != "ok")
-        return parsed.groupBy(F.lit(name).alias("feed"), request_day("requested_at").alias("day")).agg(
-            F.count(F.lit(1)).alias("n_requests"),
-            F.count_if(F.coalesce(failed, F.lit(True))).alias("n_failed"),
-        )
+        verdicts = distinct_fetches(parsed.select(
+            "fetch_id", request_day("requested_at").alias("day"), F.coalesce(failed, F.lit(True)).alias("failed")))
+        return verdicts.groupBy(F.lit(name).alias("feed"), "day").agg(
+            F.count(F.lit(1)).alias("n_requests"), F.count_if("failed").alias("n_failed"))
 
     out = rates(weather_feed, "weather_feed", WEATHER_PAYLOAD, False).unionByName(
         rates(aqi_feed, "aqi_feed", _AQI_STATUS_ONLY, True)
