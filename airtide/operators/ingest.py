@@ -156,18 +156,16 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
     parsed = _good_replies(feed).select(
         "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p")
     )
-    readings = F.array(*[F.struct(F.lit(k.upper()).alias("pollutant_type"), p["data"]["iaqi"][k]["v"].alias("v"))
-                         for k in keys])
     usable = (p["status"] == "ok") & p["data"]["time"]["s"].isNotNull()
+    station = F.coalesce(p["data"]["city"]["name"], F.col("city_name"))
+    # Everything read from the reply travels inside the generated rows, so no later
+    # filter can be pushed below the generator and make Spark parse the body twice.
+    readings = F.when(usable, F.array(*[
+        F.struct(p["data"]["time"]["s"].alias("timestamp"), F.lit(k.upper()).alias("pollutant_type"),
+                 p["data"]["iaqi"][k]["v"].alias("v"), station.alias("station_name"))
+        for k in keys]))
     rows = (
-        parsed.where(usable)
-        .select(
-            "fetch_id",
-            p["data"]["time"]["s"].alias("timestamp"),
-            "city_name",
-            F.coalesce(p["data"]["city"]["name"], F.col("city_name")).alias("station_name"),
-            F.inline(readings),
-        )
+        parsed.select("fetch_id", "city_name", F.inline(readings))
         .where(F.col("v").isNotNull())
         .select(
             "fetch_id",
@@ -259,9 +257,11 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
         .when(F.coalesce(no_readings, F.lit(True)), F.lit("no_readings"))
         .alias("reason"),
     )
-    # Redelivered copies are identical, so their one-line verdicts are de-duplicated, not their bodies.
-    return distinct_fetches(weather.where(F.col("reason").isNotNull())).unionByName(
-        distinct_fetches(aqi.where(F.col("reason").isNotNull())))
+    # Redelivered copies are identical, so their one-line verdicts are de-duplicated, not their
+    # bodies. Keeping the verdict filter above that aggregation also stops Spark from pushing it
+    # below the parse, which would parse every body twice.
+    verdicts = distinct_fetches(weather).unionByName(distinct_fetches(aqi))
+    return verdicts.where(F.col("reason").isNotNull())
 
 
 def request_day(requested_at) -> Column:

@@ -13,7 +13,7 @@ from airtide.functions import haversine_distance, json_number, slug_from_feed_ci
 from airtide.operators import ingest, reshape
 from airtide.plans.common import warehouse_or_fresh
 from airtide.schemas import AQI_PAYLOAD, WEATHER_PAYLOAD
-from airtide.sources.payloads import parse_body
+from airtide.sources.payloads import parse_body, spread_small_input
 from airtide.sources.tables import materialize_table, read_table, register_tables
 
 
@@ -95,15 +95,18 @@ def station_distance_from_city(spark: SparkSession, root: str) -> DataFrame:
     p = F.col("p")
     geo = p["data"]["city"]["geo"]
     lat, lon = json_number(F.get(geo, 0)), json_number(F.get(geo, 1))
-    replies = aqi_feed(spark, root).where(F.col("http_status") == 200).select(
+    replies = spread_small_input(aqi_feed(spark, root).where(F.col("http_status") == 200)).select(
         "fetch_id", "city", parse_body("body", AQI_PAYLOAD).alias("p"))
-    located = replies.where(
-        (p["status"] == "ok") & p["data"]["idx"].isNotNull() & (F.size(geo) == 2) & lat.isNotNull() & lon.isNotNull()
-    ).select(p["data"]["idx"].alias("station_idx"), "fetch_id", slug_from_feed_city("city").alias("city_slug"),
-             lat.alias("lat"), lon.alias("lon"))
-    newest = located.groupBy("station_idx").agg(
-        F.max_by(F.struct("city_slug", "lat", "lon"), "fetch_id").alias("s"))
-    stations = newest.select("station_idx", "s.*")
+    located = ((p["status"] == "ok") & p["data"]["idx"].isNotNull() & (F.size(geo) == 2)
+               & lat.isNotNull() & lon.isNotNull())
+    # The position test sits inside the aggregate (rows failing it have no ordering value)
+    # and the result is filtered on a count, not on the key, so no filter on parsed fields
+    # is pushed below the parse.
+    newest = replies.groupBy(p["data"]["idx"].alias("station_idx")).agg(
+        F.max_by(F.struct(slug_from_feed_city("city").alias("city_slug"), lat.alias("lat"), lon.alias("lon")),
+                 F.when(located, F.col("fetch_id"))).alias("s"),
+        F.count_if(located).alias("n"))
+    stations = newest.where(F.col("n") > 0).select("station_idx", "s.*")
     centres = read_table(spark, root, "locations").groupBy("slug").agg(
         F.min_by(F.struct("latitude", "longitude"), "location_id").alias("c")).select("slug", "c.*")
     joined = stations.join(centres, stations["city_slug"] == centres["slug"])

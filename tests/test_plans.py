@@ -68,3 +68,22 @@ def test_combined_mart_joins_without_reshuffling(spark):
 def test_latest_reading_is_a_partial_aggregate(spark):
     text = plan_text(tables.latest_reading_per_sensor(spark, scale_dir("sf0.01")))
     assert "partial_max" in text and "Window" not in text
+
+
+PARSES = {"flatten_weather_payloads": 1, "clean_weather_readings": 1, "flatten_pollutant_payloads": 1,
+          "clean_air_quality_readings": 1, "api_failure_rates": 2, "forecast_revision_spread": 1,
+          "station_distance_from_city": 1}
+
+
+@pytest.mark.parametrize("name", sorted(PARSES))
+def test_each_reply_is_parsed_once(spark, name):
+    # A filter on a parsed field pushed below the parse would evaluate from_json a second time.
+    text = plan_text(getattr(feeds, name)(spark, scale_dir("sf0.01")), "simple")
+    assert text.count("from_json(") == PARSES[name]
+
+
+def test_payload_rejects_parses_once(spark):
+    from airtide.operators import ingest
+    w = spark.read.parquet(f"{scale_dir('sf0.01')}/weather_feed.parquet")
+    a = spark.read.parquet(f"{scale_dir('sf0.01')}/aqi_feed.parquet")
+    assert plan_text(ingest.payload_rejects(w, a), "simple").count("from_json(") == 2
