@@ -99,7 +99,13 @@ def raw_view(spark: SparkSession, path: str, layout: RawTable) -> DataFrame:
 
 
 def _write_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite the day partitions present in ``df``.
+
+    The rebalance hint lets adaptive execution size the write tasks by day:
+    small days are merged into few files and a very large day is split, so
+    the file layout stays even whatever the batch looks like.
+    """
+    (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 
 
@@ -116,7 +122,7 @@ def create_raw_table(spark: SparkSession, path: str, layout: RawTable, adopt: Da
     stored = rows.withColumn(VERSION, F.lit(None).cast(layout.version_type)).withColumn(
         DAY, F.col(layout.time_col).cast("date")
     )
-    stored.write.mode("errorifexists").partitionBy(DAY).parquet(path)
+    stored.hint("rebalance", DAY).write.mode("errorifexists").partitionBy(DAY).parquet(path)
     return True
 
 
