@@ -17,7 +17,7 @@ from airtide.functions.numeric import (
     width_bucket,
 )
 from airtide.functions.text import normalize_name, normalize_slug, slug_from_feed_city, trim_spaces, trim_whitespace
-from airtide.functions.time import day_bucket, parse_aqi_time, parse_weather_time
+from airtide.functions.time import day_bucket, parse_aqi_time, parse_timestamp, parse_weather_time
 from airtide.functions.web import url_host, url_parameter, url_path
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "normalize_name",
     "normalize_slug",
     "parse_aqi_time",
+    "parse_timestamp",
     "parse_weather_time",
     "round_measure",
     "safe_add",

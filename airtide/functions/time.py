@@ -34,6 +34,11 @@ def parse_aqi_time(c) -> Column:
     return _guarded_ntz(as_col(c), AQI_TIME_PATTERN)
 
 
+def parse_timestamp(c, strict: bool = False) -> Column:
+    """Lenient forecast-style parse, or (``strict``) exactly 'yyyy-MM-dd HH:mm:ss'; bad text is NULL."""
+    return parse_aqi_time(c) if strict else parse_weather_time(c)
+
+
 def day_bucket(c) -> Column:
     """Midnight of the wall-clock day, still as ``timestamp_ntz``.
 

@@ -252,3 +252,25 @@ def upsert(
     finally:
         remove_own_dir(spark, scratch)
     return {"days": len(days), "updated": updated, "inserted": inserted}
+
+
+def create_raw_tables(spark: SparkSession, warehouse: str, adopt_root: str | None = None) -> dict[str, bool]:
+    """Create both raw tables under ``<warehouse>/raw`` if absent, optionally adopting existing rows.
+
+    Returns, per table, whether it was created by this call.
+    """
+    created = {}
+    for name, layout in (("weather_hourly", WEATHER_TABLE), ("air_quality", AIR_QUALITY_TABLE)):
+        adopt = spark.read.parquet(f"{adopt_root.rstrip('/')}/{name}.parquet") if adopt_root else None
+        created[name] = create_raw_table(spark, f"{warehouse.rstrip('/')}/raw/{name}", layout, adopt)
+    return created
+
+
+def upsert_weather(spark: SparkSession, path: str, batch: DataFrame, run_clock: dt.datetime) -> dict:
+    """Upsert cleaned weather readings (with fetch_id and position) on (timestamp, city)."""
+    return upsert(spark, path, batch, WEATHER_TABLE, run_clock)
+
+
+def upsert_air_quality(spark: SparkSession, path: str, batch: DataFrame, run_clock: dt.datetime) -> dict:
+    """Upsert cleaned air-quality readings (with fetch_id) on (timestamp, city, parameter, location), NULL-safe."""
+    return upsert(spark, path, batch, AIR_QUALITY_TABLE, run_clock)

@@ -352,3 +352,28 @@ def test_run_checks_thresholds(spark):
     assert report == {"not_null_t_v": (3, True, True), "accepted_values_t_p": (2, True, True),
                       "not_null_t_p": (0, False, False), "unique_combination_t_v": (1, True, True)}
     assert len(suite.project_suite()) == 22
+
+
+def test_parse_timestamp(spark):
+    from airtide.functions import parse_timestamp
+    df = spark.createDataFrame([("2026-10-18T01:00",), ("2026-10-18 01:00:00",), ("2026-02-30T01:00",), ("x",)], "t string")
+    lenient = [r[0] for r in df.select(parse_timestamp("t")).collect()]
+    strict = [r[0] for r in df.select(parse_timestamp("t", strict=True)).collect()]
+    assert lenient == [dt.datetime(2026, 10, 18, 1), None, None, None]
+    assert strict == [None, dt.datetime(2026, 10, 18, 1), None, None]
+
+
+def test_create_raw_tables_and_named_upserts(spark, tmp_path):
+    from airtide.operators import upsert
+    wh = str(tmp_path)
+    assert upsert.create_raw_tables(spark, wh) == {"weather_hourly": True, "air_quality": True}
+    assert upsert.create_raw_tables(spark, wh) == {"weather_hourly": False, "air_quality": False}
+    ts = dt.datetime(2026, 11, 1, 5)
+    batch = spark.createDataFrame([(ts, "X", None, "PM25", 3.0, "u", 9)],
+                                  "timestamp timestamp_ntz, city string, location string, parameter string, "
+                                  "value double, unit string, fetch_id bigint")
+    clock = dt.datetime(2026, 12, 1)
+    assert upsert.upsert_air_quality(spark, f"{wh}/raw/air_quality", batch, clock)["inserted"] == 1
+    assert upsert.upsert_air_quality(spark, f"{wh}/raw/air_quality", batch, clock)["inserted"] == 0
+    rows = upsert.raw_view(spark, f"{wh}/raw/air_quality", upsert.AIR_QUALITY_TABLE).collect()
+    assert len(rows) == 1 and rows[0].id == 1 and rows[0].location is None
