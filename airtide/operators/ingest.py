@@ -101,13 +101,19 @@ def weather_reasons(timestamp: Column, city: Column) -> Column:
     ))
 
 
-def typed_weather(flat: DataFrame) -> DataFrame:
+def typed_weather(flat: DataFrame, city: str | None = None) -> DataFrame:
     """Typed readings of flattened hours that have a temperature, each with its refusal reasons.
 
+    ``city`` names one fixed city for every reading (a feed requested for a
+    single configured place); by default the request city is used.
+
     Columns: fetch_id, position, timestamp, city, temperature, humidity,
     windspeed, precipitation, reasons, plus the reply's ``raw_city`` and ``raw_time``.
     """
-    city = F.col("city_name") if "city_name" in flat.columns else normalize_slug("city")
+    if city is not None:
+        city = normalize_slug(F.lit(city))
+    else:
+        city = F.col("city_name") if "city_name" in flat.columns else normalize_slug("city")
     typed = flat.where(F.col("temperature").isNotNull()).select(
         "fetch_id",
         "position",
@@ -127,9 +133,9 @@ def typed_weather(flat: DataFrame) -> DataFrame:
 WEATHER_READING_COLUMNS = ("fetch_id", "position", "timestamp", "city", "temperature", "humidity", "windspeed", "precipitation")
 
 
-def clean_weather(flat: DataFrame) -> DataFrame:
+def clean_weather(flat: DataFrame, city: str | None = None) -> DataFrame:
     """Readings the raw weather table accepts: parsed time, normalized city, measures to 2 places."""
-    typed = typed_weather(flat)
+    typed = typed_weather(flat, city)
     return typed.where(F.size(REASONS) == 0).select(*WEATHER_READING_COLUMNS)
 
 

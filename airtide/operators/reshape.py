@@ -58,6 +58,7 @@ def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", cmp: s
 
     An absent value aggregates ``else_value`` for every row, so with the
     defaults it counts 0, never NULL (Spark's native pivot would give NULL).
+    ``distinct`` aggregates distinct cell values (it changes sum and count only).
     """
     c = F.col(column)
     ops = {"=": c.__eq__, "!=": c.__ne__, "<>": c.__ne__, "<": c.__lt__, "<=": c.__le__, ">": c.__gt__, ">=": c.__ge__}
@@ -66,8 +67,8 @@ def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", cmp: s
     for v in values:
         cell = F.when(ops[cmp](F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
         name = f"{prefix}{v}{suffix}"
-        if distinct:
-            aggregate = F.count_distinct(cell) if agg == "count" else fns[agg](F.when(F.lit(True), cell))
+        if distinct and agg in ("sum", "count"):
+            aggregate = (F.sum_distinct if agg == "sum" else F.count_distinct)(cell)
         else:
             aggregate = fns[agg](cell)
         outs.append(aggregate.alias(name if quote_identifiers else _slug(name)))
@@ -100,16 +101,23 @@ def deduplicate(df: DataFrame, partition_by, order_by) -> DataFrame:
 
 
 def column_values(df: DataFrame, column: str, order_by: str = "count desc", max_records: int | None = None,
-                  where=None) -> DataFrame:
+                  where=None, default=None) -> DataFrame:
     """Distinct values with their row counts (``value``, ``n_records``), most frequent first.
 
     Ties are broken by the value ascending (NULL last); ``max_records``
-    limits the report.
+    limits the report. ``default`` (a list of values) is returned, with
+    NULL counts, when there is no value at all; the test is an EXISTS
+    subquery, so nothing runs until the result is read.
     """
     src = df if where is None else df.where(F.expr(where) if isinstance(where, str) else where)
     counted = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
     key = F.col("n_records").desc() if order_by.startswith("count") and order_by.endswith("desc") else (
         F.col("n_records").asc() if order_by.startswith("count") else F.col("value").asc_nulls_last())
+    if default is not None:
+        vtype = counted.schema["value"].dataType
+        fallback = df.sparkSession.createDataFrame([(v,) for v in default], T.StructType([T.StructField("value", vtype)]))
+        fallback = fallback.withColumn("n_records", F.lit(None).cast("bigint")).where(~counted.exists())
+        counted = counted.unionByName(fallback)
     ordered = counted.orderBy(key, F.col("value").asc_nulls_last())
     return ordered.limit(max_records) if max_records else ordered
 

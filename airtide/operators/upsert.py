@@ -22,7 +22,8 @@ reading, and replaying a batch changes nothing. Rows adopted from an
 existing table have no version and are replaced by any batch reading.
 
 The table assumes a single writer at a time; the overwrite is atomic per
-partition, not across partitions.
+partition, not across partitions. If it fails, the scratch copy of the
+merged days is kept (and named in the error) so the days can be restored.
 """
 
 from __future__ import annotations
@@ -232,25 +233,27 @@ def upsert(
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scratch = fresh_dir(spark, "upsert")
+    merged.write.mode("errorifexists").parquet(scratch)
+    staged = spark.read.parquet(scratch)
+    # One small aggregate: rows per id bucket among new keys, and the updated count.
+    per_bucket = staged.groupBy(F.when(F.col(NEW), _bucket(layout.keys, buckets)).alias("b")).agg(
+        F.count_if(NEW).alias("n"), F.count_if("_updated").alias("u")).collect()
+    sizes = {r["b"]: r["n"] for r in per_bucket if r["b"] is not None}
+    inserted, updated = sum(sizes.values()), sum(r["u"] for r in per_bucket)
+    out = staged.where(~F.col(NEW)).drop(NEW, "_updated")
+    if inserted:
+        base = _read_high_water(spark, path, layout)
+        # Reserve the ids before writing rows: a failed write leaves a gap, never a duplicate.
+        _write_high_water(spark, path, base + inserted)
+        new = assign_dense_ids(staged.where(F.col(NEW)).drop("id", NEW, "_updated"), layout.keys, base,
+                               sizes, buckets)
+        out = out.unionByName(new)
     try:
-        merged.write.mode("errorifexists").parquet(scratch)
-        staged = spark.read.parquet(scratch)
-        # One small aggregate: rows per id bucket among new keys, and the updated count.
-        per_bucket = staged.groupBy(F.when(F.col(NEW), _bucket(layout.keys, buckets)).alias("b")).agg(
-            F.count_if(NEW).alias("n"), F.count_if("_updated").alias("u")).collect()
-        sizes = {r["b"]: r["n"] for r in per_bucket if r["b"] is not None}
-        inserted, updated = sum(sizes.values()), sum(r["u"] for r in per_bucket)
-        out = staged.where(~F.col(NEW)).drop(NEW, "_updated")
-        if inserted:
-            base = _read_high_water(spark, path, layout)
-            # Reserve the ids before writing rows: a failed write leaves a gap, never a duplicate.
-            _write_high_water(spark, path, base + inserted)
-            new = assign_dense_ids(staged.where(F.col(NEW)).drop("id", NEW, "_updated"), layout.keys, base,
-                                   sizes, buckets)
-            out = out.unionByName(new)
         _write_days(out.select(*layout.stored_schema.fieldNames()), path)
-    finally:
-        remove_own_dir(spark, scratch)
+    except Exception as e:
+        raise RuntimeError(f"overwriting the touched days of {path} failed; merged days kept at {scratch}") from e
+    # Only after the overwrite succeeded: until then the scratch copy holds the merged days.
+    remove_own_dir(spark, scratch)
     return {"days": len(days), "updated": updated, "inserted": inserted}
 
 

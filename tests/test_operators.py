@@ -377,3 +377,14 @@ def test_create_raw_tables_and_named_upserts(spark, tmp_path):
     assert upsert.upsert_air_quality(spark, f"{wh}/raw/air_quality", batch, clock)["inserted"] == 0
     rows = upsert.raw_view(spark, f"{wh}/raw/air_quality", upsert.AIR_QUALITY_TABLE).collect()
     assert len(rows) == 1 and rows[0].id == 1 and rows[0].location is None
+
+
+def test_column_values_default_and_fixed_city(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("a",)], "field string")
+    assert [r.value for r in reshape.column_values(df, "field", default=["z"]).collect()] == ["a", "b"]
+    empty = reshape.column_values(df.where("false"), "field", default=["z", "y"]).collect()
+    assert sorted(r.value for r in empty) == ["y", "z"] and all(r.n_records is None for r in empty)
+    body = ('{"hourly":{"time":["2023-01-01T00:00"],"temperature_2m":[1],"relative_humidity_2m":[1],'
+            '"windspeed_10m":[1],"precipitation":[0]}}')
+    flat = ingest.flatten_hourly(feed(spark, [body]))
+    assert one(ingest.clean_weather(flat, city="new york")).city == "NEW YORK"
