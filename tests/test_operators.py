@@ -388,3 +388,14 @@ def test_column_values_default_and_fixed_city(spark):
             '"windspeed_10m":[1],"precipitation":[0]}}')
     flat = ingest.flatten_hourly(feed(spark, [body]))
     assert one(ingest.clean_weather(flat, city="new york")).city == "NEW YORK"
+
+
+def test_assign_dense_ids_is_dense_and_unique(spark):
+    from airtide.operators.upsert import _bucket, assign_dense_ids
+    rows = spark.createDataFrame([(k, f"c{k % 3}") for k in range(500)] + [(None, "x")], "k int, city string")
+    sizes = {r["b"]: r["n"] for r in rows.groupBy(_bucket(["k", "city"], 8).alias("b")).count()
+             .withColumnRenamed("count", "n").collect()}
+    ids = sorted(r.id for r in assign_dense_ids(rows, ["k", "city"], 100, sizes, 8).collect())
+    assert ids == list(range(101, 602))
+    again = sorted(r.id for r in assign_dense_ids(rows.repartition(5), ["k", "city"], 100, sizes, 8).collect())
+    assert again == ids

@@ -87,3 +87,23 @@ def test_payload_rejects_parses_once(spark):
     w = spark.read.parquet(f"{scale_dir('sf0.01')}/weather_feed.parquet")
     a = spark.read.parquet(f"{scale_dir('sf0.01')}/aqi_feed.parquet")
     assert plan_text(ingest.payload_rejects(w, a), "simple").count("from_json(") == 2
+
+
+def test_ordered_checks_window_per_bucket(spark):
+    for job in (quality.hourly_gaps, quality.overlapping_reading_hours):
+        text = plan_text(job(spark, scale_dir("sf0.01")), "simple")
+        windows = [line for line in text.splitlines() if "Window [" in line]
+        assert windows and all("_bucket" in w for w in windows)
+
+
+def test_not_constant_needs_no_distinct_aggregation(spark):
+    text = plan_text(quality.stuck_sensors(spark, scale_dir("sf0.01")), "simple")
+    assert "Expand" not in text and "count(distinct" not in text.lower()
+
+
+def test_new_ids_are_numbered_per_hash_bucket(spark):
+    from airtide.operators.upsert import assign_dense_ids
+    rows = spark.range(1000).selectExpr("id AS k", "id % 7 AS v")
+    numbered = assign_dense_ids(rows, ["k"], 100, {b: 0 for b in range(8)}, 8, id_col="new_id")
+    text = plan_text(numbered, "simple")
+    assert "Exchange SinglePartition" not in text and "_bucket" in text
