@@ -395,7 +395,8 @@ def test_assign_dense_ids_is_dense_and_unique(spark):
     rows = spark.createDataFrame([(k, f"c{k % 3}") for k in range(500)] + [(None, "x")], "k int, city string")
     sizes = {r["b"]: r["n"] for r in rows.groupBy(_bucket(["k", "city"], 8).alias("b")).count()
              .withColumnRenamed("count", "n").collect()}
-    ids = sorted(r.id for r in assign_dense_ids(rows, ["k", "city"], 100, sizes, 8).collect())
-    assert ids == list(range(101, 602))
-    again = sorted(r.id for r in assign_dense_ids(rows.repartition(5), ["k", "city"], 100, sizes, 8).collect())
-    assert again == ids
+    first = {(r.k, r.city): r.id for r in assign_dense_ids(rows, ["k", "city"], 100, sizes, 8).collect()}
+    assert sorted(first.values()) == list(range(101, 602))
+    # The numbering depends on the data only, not on how the input is partitioned.
+    again = {(r.k, r.city): r.id for r in assign_dense_ids(rows.repartition(5), ["k", "city"], 100, sizes, 8).collect()}
+    assert again == first
