@@ -132,12 +132,42 @@ def ntz_literal(clock: dt.datetime) -> Column:
     return F.lit(clock.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+_DEFAULTS = {T.StringType: "", T.TimestampNTZType: "1970-01-01 00:00:00", T.DateType: "1970-01-01"}
+
+
+def with_join_keys(df: DataFrame, layout: RawTable) -> DataFrame:
+    """Add the columns the table is joined on.
+
+    For NULL-safe keys each key becomes a (value, is-null) pair that is never
+    NULL, so NULL matches NULL with a plain equi-join. Grouping the batch by
+    the same pairs lets the join reuse the grouping's partitioning instead of
+    shuffling the batch a second time.
+    """
+    if not layout.null_safe:
+        return df
+    cols = []
+    for i, f in enumerate(f for f in layout.schema.fields if f.name in layout.keys):
+        default = F.lit(_DEFAULTS.get(type(f.dataType), 0)).cast(f.dataType)
+        cols += [F.coalesce(F.col(f.name), default).alias(f"_jk{i}"), F.col(f.name).isNull().alias(f"_jn{i}")]
+    return df.select("*", *cols)
+
+
+def join_key_names(layout: RawTable) -> list[str]:
+    if not layout.null_safe:
+        return list(layout.keys)
+    n = len(layout.keys)
+    return [c for i in range(n) for c in (f"_jk{i}", f"_jn{i}")]
+
+
 def newest_per_key(batch: DataFrame, layout: RawTable) -> DataFrame:
     """One batch row per key: the one with the greatest version. Runs as a partial aggregation."""
     version = F.struct(*[F.col(v) for v in layout.version])
-    payload = F.struct(*[F.col(c) for c in layout.update_cols], version.alias(VERSION))
-    best = batch.groupBy(*layout.keys).agg(F.max_by(payload, version).alias("w"))
-    return best.select(*layout.keys, *[F.col("w")[c].alias(c) for c in layout.update_cols],
+    keyed = with_join_keys(batch, layout)
+    group = join_key_names(layout)
+    carried = [k for k in layout.keys if k not in group]
+    payload = F.struct(*[F.col(c) for c in carried + list(layout.update_cols)], version.alias(VERSION))
+    best = keyed.groupBy(*group).agg(F.max_by(payload, version).alias("w"))
+    return best.select(*group, *[F.col("w")[c].alias(c) for c in carried + list(layout.update_cols)],
                        F.col("w")[VERSION].alias(VERSION))
 
 
@@ -200,13 +230,9 @@ def upsert(
     if not days:
         return {"days": 0, "updated": 0, "inserted": 0}
 
-    target = read_raw(spark, path, layout).where(F.col(DAY).isin(days))
+    target = with_join_keys(read_raw(spark, path, layout).where(F.col(DAY).isin(days)), layout)
     t, b = target.alias("t"), winners.alias("b")
-    if layout.null_safe:
-        cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in layout.keys]
-    else:
-        cond = [F.col(f"t.{k}") == F.col(f"b.{k}") for k in layout.keys]
-    joined = t.join(b, cond, "full_outer")
+    joined = t.join(b, [F.col(f"t.{k}") == F.col(f"b.{k}") for k in join_key_names(layout)], "full_outer")
 
     # Every stored and every batch row has a day, so its presence marks the side.
     in_t = F.col(f"t.{DAY}").isNotNull()

@@ -107,3 +107,25 @@ def test_new_ids_are_numbered_per_hash_bucket(spark):
     numbered = assign_dense_ids(rows, ["k"], 100, {b: 0 for b in range(8)}, 8, id_col="new_id")
     text = plan_text(numbered, "simple")
     assert "Exchange SinglePartition" not in text and "_bucket" in text
+
+
+@pytest.mark.parametrize("layout_name", ["WEATHER_TABLE", "AIR_QUALITY_TABLE"])
+def test_merge_join_reuses_the_batch_grouping(spark, layout_name):
+    from pyspark.sql import functions as F
+
+    from airtide.operators import upsert
+    layout = getattr(upsert, layout_name)
+    raw = "weather_hourly" if layout is upsert.WEATHER_TABLE else "air_quality"
+    table = spark.read.parquet(f"{scale_dir('sf0.01')}/{raw}.parquet")
+    batch = table.select(*layout.keys, *layout.update_cols, F.col("id").alias("fetch_id"), F.lit(1).alias("position"))
+    winners = upsert.newest_per_key(batch, layout).alias("b")
+    target = upsert.with_join_keys(table.withColumn("_version", F.lit(None)), layout).alias("t")
+    keys = upsert.join_key_names(layout)
+    joined = target.join(winners, [F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys], "full_outer")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(joined, "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle for the stored rows, one for the batch grouping, none added by the join.
+    assert text.count("Exchange hashpartitioning") == 2
