@@ -76,3 +76,12 @@ def test_connectors_land_every_reply(spark):
     assert len(aqi) == locations.select("slug").distinct().count()
     assert all("secret-token" not in r.request_url and "token=***" in r.request_url for r in aqi)
     assert read_aqi_api(spark, locations, "https://aqi.example/feed", None).count() == 0
+
+
+def test_command_line_runs_a_named_job(spark, capsys):
+    from airtide.__main__ import find_job, main
+    assert find_job("hourly_gaps") is not None
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    assert main(["job", "temperature_histogram", scale_dir("odd"), "--show", "3"]) == 0
+    assert "n_readings" in capsys.readouterr().out
