@@ -76,21 +76,21 @@ def _land(requests: DataFrame, fetch: Fetch | None, mask: str | None = None) ->
     return requests.mapInArrow(run, FEED)
 
 
-def weather_request_url(base_url: str, past_days: int = 7) -> Column:
-    """Forecast request for a registry row: its coordinates and zone, hourly variables, past days."""
+def weather_request_url(base_url: str, past_days: int = 7, forecast_days: int = 7) -> Column:
+    """Forecast request for a registry row: its coordinates and zone, hourly variables, past and forecast days."""
     return F.concat(
         F.lit(f"{base_url}?latitude="), F.format_number("latitude", 4).cast("string"),
         F.lit("&longitude="), F.format_number("longitude", 4).cast("string"),
         F.lit(f"&hourly={HOURLY_VARIABLES}&timezone="), F.url_encode("timezone"),
-        F.lit(f"&past_days={past_days}"),
+        F.lit(f"&past_days={past_days}&forecast_days={forecast_days}"),
     )
 
 
 def read_weather_api(spark: SparkSession, locations: DataFrame, base_url: str, past_days: int = 7,
-                     fetch: Fetch | None = None) -> DataFrame:
+                     fetch: Fetch | None = None, forecast_days: int = 7) -> DataFrame:
     """Request the past and forecast hourly weather of every registered location; land each reply."""
     requests = locations.select(F.col("slug").alias("city"),
-                                weather_request_url(base_url, past_days).alias("url"))
+                                weather_request_url(base_url, past_days, forecast_days).alias("url"))
     return _land(requests, fetch)
 
 
