@@ -201,6 +201,19 @@ def check_equality(a: DataFrame, b: DataFrame, compare_columns=None) -> DataFram
     return a_minus_b.unionByName(b_minus_a)
 
 
+def equality_failures(a: DataFrame, b: DataFrame, compare_columns=None) -> DataFrame:
+    """One row: the equality check's failure count, differing rows plus |count(a) - count(b)|."""
+    diff = check_equality(a, b, compare_columns).agg(F.count(F.lit(1)).alias("n"))
+    na, nb = a.agg(F.count(F.lit(1))).scalar(), b.agg(F.count(F.lit(1))).scalar()
+    return diff.select((F.col("n") + F.abs(na - nb)).alias("failures"))
+
+
+def failure_count(violations: DataFrame, column: str | None = None) -> DataFrame:
+    """One row: a check's failure count, its violation rows, or the sum of ``column`` (row-count checks)."""
+    total = F.coalesce(F.sum(column), F.lit(0)) if column else F.count(F.lit(1))
+    return violations.agg(total.cast("bigint").alias("failures"))
+
+
 def check_cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:
     """(value_field, num_rows) pairs found on one side only; NULL counts as a value."""
     ca = a.groupBy(F.col(column).alias("value_field")).agg(F.count(F.lit(1)).alias("num_rows"))

@@ -400,3 +400,24 @@ def test_assign_dense_ids_is_dense_and_unique(spark):
     # The numbering depends on the data only, not on how the input is partitioned.
     again = {(r.k, r.city): r.id for r in assign_dense_ids(rows.repartition(5), ["k", "city"], 100, sizes, 8).collect()}
     assert again == first
+
+
+def test_failure_counts(spark):
+    a = spark.createDataFrame([(1,), (2,), (2,)], "id int")
+    b = spark.createDataFrame([(1,), (3,)], "id int")
+    assert one(checks.equality_failures(a, b)).failures == 2 + 1
+    report = checks.check_equal_rowcount(a, b, ["id"])
+    assert one(checks.failure_count(report, "diff_count")).failures == 0 + 2 + 1
+    assert one(checks.failure_count(checks.check_not_null(a, "id"))).failures == 0
+
+
+def test_union_override_where_and_recency_by_date(spark):
+    a = spark.createDataFrame([(1, "7"), (2, "8")], "id int, n string")
+    b = spark.createDataFrame([(3, 9)], "id int, n int")
+    u = reshape.union_relations([("a", a), ("b", b)], column_override={"n": "bigint"}, where="id > 1",
+                                source_column_name=None)
+    assert u.columns == ["id", "n"] and dict(u.dtypes)["n"] == "bigint" and sorted(r.n for r in u.collect()) == [8, 9]
+    df = spark.createDataFrame([("g", dt.datetime(2026, 11, 1, 23, 0))], "g string, t timestamp_ntz")
+    now = F.lit(dt.datetime(2026, 11, 3, 1, 0)).cast("timestamp_ntz")
+    assert checks.check_recency(df, "t", "day", 2, ["g"], now=now).count() == 0
+    assert checks.check_recency(df, "t", "day", 1, ["g"], now=now, ignore_time_component=True).count() == 1
