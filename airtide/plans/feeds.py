@@ -74,18 +74,20 @@ def api_failure_rates(spark: SparkSession, root: str) -> DataFrame:
 def forecast_revision_spread(spark: SparkSession, root: str) -> DataFrame:
     """For each city hour reported by several replies: first and last temperature and the revision.
 
-    Runs as two partial aggregations (first per reply, then per city hour),
-    so a city hour reported by very many replies stays cheap.
+    One aggregation per (city, timestamp): the first reading is the lowest
+    fetch, and within it the later position; the last is the highest fetch
+    and position. Spark plans the distinct count with a partial aggregation
+    and a single shuffle on (city, timestamp).
     """
-    # Redelivered copies of a reply collapse in the per-reply aggregation, so
-    # the replies need no separate de-duplication shuffle.
+    # Redelivered copies of a reply carry the same fetch id, so they change neither
+    # the distinct count nor the first and last readings; no de-duplication is needed.
     readings = ingest.clean_weather(ingest.flatten_hourly(weather_feed(spark, root), distinct=False, with_city_name=True))
-    per_fetch = readings.groupBy("city", "timestamp", "fetch_id").agg(
-        F.max_by("temperature", "position").alias("temperature"))
-    spread = per_fetch.groupBy("city", "timestamp").agg(
-        F.count(F.lit(1)).alias("n_payloads"),
-        F.min_by("temperature", "fetch_id").alias("first_temperature"),
-        F.max_by("temperature", "fetch_id").alias("last_temperature"),
+    earliest = F.struct("fetch_id", (-F.col("position")).alias("later_first"))
+    latest = F.struct("fetch_id", "position")
+    spread = readings.groupBy("city", "timestamp").agg(
+        F.count_distinct("fetch_id").alias("n_payloads"),
+        F.min_by("temperature", earliest).alias("first_temperature"),
+        F.max_by("temperature", latest).alias("last_temperature"),
     ).where(F.col("n_payloads") >= 2)
     return spread.withColumn("revision", F.col("last_temperature") - F.col("first_temperature"))
 
