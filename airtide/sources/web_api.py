@@ -7,6 +7,11 @@ Spark driver. ``fetch`` is injectable (``fetch(url) -> (status, body)``)
 for tests and for environments without network access. Every reply,
 failures included, becomes one feed row with its HTTP status; access
 tokens are masked in the landed URL.
+
+Requests are side effects: a task that is retried after an executor loss
+asks again, and its rows get new fetch ids. Write the returned frame once
+(to the landing folder) and read that copy, rather than evaluating it twice;
+the loads keep the newest fetch per key, so a repeated reply is harmless.
 """
 
 from __future__ import annotations
