@@ -263,11 +263,11 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
         .when(F.coalesce(no_readings, F.lit(True)), F.lit("no_readings"))
         .alias("reason"),
     )
-    # Redelivered copies are identical, so their one-line verdicts are de-duplicated, not their
-    # bodies. Keeping the verdict filter above that aggregation also stops Spark from pushing it
+    # Redelivered copies are identical, so their one-line outcomes are de-duplicated, not their
+    # bodies. Keeping the outcome filter above that aggregation also stops Spark from pushing it
     # below the parse, which would parse every body twice.
-    verdicts = distinct_fetches(weather).unionByName(distinct_fetches(aqi))
-    return verdicts.where(F.col("reason").isNotNull())
+    outcomes = distinct_fetches(weather).unionByName(distinct_fetches(aqi))
+    return outcomes.where(F.col("reason").isNotNull())
 
 
 def request_day(requested_at) -> Column:
@@ -288,9 +288,9 @@ def api_failure_rates(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame
                   | ~is_json_object("body", F.col("p")))
         if check_status:
             failed = failed | F.col("p")["status"].isNull() | (F.col("p")["status"] != "ok")
-        verdicts = distinct_fetches(parsed.select(
+        outcomes = distinct_fetches(parsed.select(
             "fetch_id", request_day("requested_at").alias("day"), F.coalesce(failed, F.lit(True)).alias("failed")))
-        return verdicts.groupBy(F.lit(name).alias("feed"), "day").agg(
+        return outcomes.groupBy(F.lit(name).alias("feed"), "day").agg(
             F.count(F.lit(1)).alias("n_requests"), F.count_if("failed").alias("n_failed"))
 
     out = rates(weather_feed, "weather_feed", WEATHER_PAYLOAD, False).unionByName(
@@ -299,5 +299,5 @@ def api_failure_rates(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame
     return out.withColumn("failure_rate", F.col("n_failed") / F.col("n_requests"))
 
 
-# Only the reply status is needed to judge an air-quality reply's health.
+# Only the reply status is needed to assess an air-quality reply's health.
 _AQI_STATUS_ONLY = AQI_PAYLOAD.__class__([AQI_PAYLOAD["status"]])
