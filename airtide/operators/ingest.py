@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtide.functions import (
     json_number,
@@ -293,11 +294,12 @@ def api_failure_rates(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame
         return outcomes.groupBy(F.lit(name).alias("feed"), "day").agg(
             F.count(F.lit(1)).alias("n_requests"), F.count_if("failed").alias("n_failed"))
 
-    out = rates(weather_feed, "weather_feed", WEATHER_PAYLOAD, False).unionByName(
-        rates(aqi_feed, "aqi_feed", _AQI_STATUS_ONLY, True)
+    out = rates(weather_feed, "weather_feed", _STATUS_ONLY, False).unionByName(
+        rates(aqi_feed, "aqi_feed", _STATUS_ONLY, True)
     )
     return out.withColumn("failure_rate", F.col("n_failed") / F.col("n_requests"))
 
 
-# Only the reply status is needed to assess an air-quality reply's health.
-_AQI_STATUS_ONLY = AQI_PAYLOAD.__class__([AQI_PAYLOAD["status"]])
+# Only the reply status is read to assess a reply's health; the parser skips everything else,
+# and a body that is not a JSON object is still flagged as unreadable.
+_STATUS_ONLY = T.StructType([T.StructField("status", T.StringType(), True)])
