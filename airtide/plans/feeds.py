@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.functions import haversine_distance, json_number, slug_from_feed_city, url_host, url_parameter, url_path
+from airtide.functions import day_bucket, haversine_distance, json_number, slug_from_feed_city, url_host, url_parameter, url_path
 from airtide.operators import ingest, reshape
 from airtide.plans.common import warehouse_or_fresh
 from airtide.schemas import AQI_PAYLOAD, WEATHER_PAYLOAD
@@ -92,6 +92,19 @@ def forecast_revision_spread(spark: SparkSession, root: str) -> DataFrame:
     return spread.withColumn("revision", F.col("last_temperature") - F.col("first_temperature"))
 
 
+def feed_hour_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and wall-clock day: how many forecast replies reported it and how many distinct hours they cover.
+
+    A day whose replies cover fewer than 24 distinct hours cannot be complete
+    in the raw table, whatever the loads do. Columns: city, date, n_replies,
+    n_hours, complete.
+    """
+    readings = ingest.clean_weather(ingest.flatten_hourly(weather_feed(spark, root), distinct=False, with_city_name=True))
+    per_day = readings.groupBy("city", day_bucket("timestamp").alias("date")).agg(
+        F.count_distinct("fetch_id").alias("n_replies"), F.count_distinct("timestamp").alias("n_hours"))
+    return per_day.withColumn("complete", F.col("n_hours") >= 24)
+
+
 def station_distance_from_city(spark: SparkSession, root: str) -> DataFrame:
     """Distance in km from each station's reported position to its city's registered centre."""
     p = F.col("p")

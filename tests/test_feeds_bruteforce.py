@@ -278,3 +278,14 @@ def test_station_distance_from_city(spark, root):
             h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(clon - lon) / 2) ** 2
             expected.append((idx, slug, 2 * 3961 * math.asin(math.sqrt(h)) * 1.60934))
     assert norm_rows(feeds.station_distance_from_city(spark, root).collect()) == norm_rows(expected)
+
+
+def test_feed_hour_coverage(spark, root):
+    good, _ = weather_readings(root)
+    days = {}
+    for fid, pos, ts, city, *_ in good:
+        fetches, hours = days.setdefault((city, dt.datetime.combine(ts.date(), dt.time())), (set(), set()))
+        fetches.add(fid)
+        hours.add(ts)
+    expected = [(city, day, len(f), len(h), len(h) >= 24) for (city, day), (f, h) in days.items()]
+    assert norm_rows(feeds.feed_hour_coverage(spark, root).collect()) == norm_rows(expected)

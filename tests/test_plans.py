@@ -72,7 +72,7 @@ def test_latest_reading_is_a_partial_aggregate(spark):
 
 PARSES = {"flatten_weather_payloads": 1, "clean_weather_readings": 1, "flatten_pollutant_payloads": 1,
           "clean_air_quality_readings": 1, "api_failure_rates": 2, "forecast_revision_spread": 1,
-          "station_distance_from_city": 1}
+          "station_distance_from_city": 1, "feed_hour_coverage": 1}
 
 
 @pytest.mark.parametrize("name", sorted(PARSES))
