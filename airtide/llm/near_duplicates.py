@@ -5,8 +5,8 @@ similar sets tend to agree, so documents that agree on a whole band of them beco
 candidate pair is then estimated from all registers by maximum likelihood, and what may pass is confirmed on the
 full shingle sets.
 
-Documents with equal sets are one class from the start. Members of a band are compared with a few leaders only,
-which joins most of a large group. Whoever is still apart from others of the band is compared over its rarest
+Documents with equal sets are one class from the start. Members of a band are compared with one leader only, which
+joins most of a large group. Whoever is still apart from others of the band is compared over its rarest
 shingles: sets that overlap enough must share one of those early on. So no link is lost, and no group is ever
 compared all with all, not even thousands of loosely similar copies of one template.
 """
@@ -26,7 +26,6 @@ from airtide.llm.words import mix, windows, word_blocks
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
-LEADERS = 4
 #: Base of the register scale and rate of the exponential hashes.
 STEP, RATE = 1.001, 20.0
 #: Pairs are confirmed if their estimate is no more than five standard errors below the threshold.
@@ -171,24 +170,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = kept(found.where("n > 0").groupBy(*identity).agg(
         F.min("doc_id").alias("id"), F.max("registers").alias("registers"), F.max("bands").alias("bands")), "classes")
 
-    members = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
-    turn = F.struct(F.xxhash64("id", F.col("band") % LEADERS), "id")
-    leaders = members.groupBy("bucket").agg(
-        F.min(turn)["id"].alias("leader"), F.min("id").alias("first"), F.max("id").alias("last"))
-    crowded = kept(members.join(leaders.where("first < last"), "bucket").select("bucket", "id", "leader"), "buckets")
-    pairs = crowded.where("id <> leader").select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    pairs = kept(_likely(pairs, classes, percent), "pairs")
-    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
-    links = kept(_confirmed(pairs, sets, percent), "links")
+    members = classes.select("id", F.explode("bands").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    crowded = kept(members.join(leaders.where("leader < last"), "bucket").select("bucket", "id", "leader"), "buckets")
+    sets = _full_sets(docs, crowded, width)
+    pairs = crowded.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    links = kept(_confirmed(_likely(pairs, classes, percent), sets, percent), "links")
 
     groups = connected_components(links)
     placed = crowded.select("bucket", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
     placed = kept(placed.join(mixed.where("first < last"), "bucket").select("id", "component").distinct(), "apart")
-    sets = _full_sets(docs, placed, width)
-    more = kept(_confirmed(_apart(sets, placed, percent), sets, percent), "links")
+    more = kept(_confirmed(_apart(sets.join(placed.select("id"), "id", "left_semi"), placed, percent), sets, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
