@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from airtide.functions._util import as_col
 
-# The white-space characters stripped at ingest: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITESPACE = " \t\n\x0b\f\r"
+# Every character that Unicode counts as white space.
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def trim_spaces(c) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from airtide.functions._util import as_col
 
 # Forecast replies: 'yyyy-MM-ddTHH:mm', optionally followed by ':ss'.
-WEATHER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?$"
+WEATHER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?\z"
 # Air-quality replies: exactly 'yyyy-MM-dd HH:mm:ss'.
-AQI_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+AQI_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _guarded_ntz(c: Column, pattern: str) -> Column:

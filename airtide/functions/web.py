@@ -14,8 +14,6 @@ from airtide.functions._util import as_col
 
 # Scheme prefixes removed before the host is cut out.
 HOST_PREFIXES = ("android-app://", "http://", "https://")
-# Scheme prefixes removed before the path is cut out.
-PATH_PREFIXES = ("http://", "https://")
 
 
 def _strip(c: Column, prefixes) -> Column:
@@ -35,10 +33,9 @@ def url_path(c) -> Column:
 
     A bare host gives the host itself; a host followed only by a query gives ''.
     """
-    bare = _strip(as_col(c), PATH_PREFIXES)
-    cut = F.coalesce(F.nullif(F.instr(bare, "/"), F.lit(0)), F.instr(bare, "?") - 1)
-    rest = bare.substr(cut + 1, F.length(bare) + 1)
-    return F.split_part(rest, F.lit("?"), F.lit(1))
+    bare_host = F.regexp_extract(as_col(c), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?]+)\z", 1)
+    path = F.regexp_extract(as_col(c), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?]*/?([^?]*)", 1)
+    return F.when(bare_host != "", bare_host).otherwise(path)
 
 
 def url_parameter(c, name: str) -> Column:

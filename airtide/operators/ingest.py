@@ -35,9 +35,10 @@ from airtide.schemas import (
     WEATHER_CITY_MAX_LENGTH,
     WEATHER_PAYLOAD,
 )
-from airtide.sources.payloads import distinct_fetches, is_json_object, parse_body, spread_small_input
+from airtide.sources.payloads import distinct_fetches, is_json_object, ends_as_object, parse_body
 
 REASONS = "reasons"
+QUOTED_TIME = r'"time"\s*:\s*\{[^{}]*"s"\s*:\s*"'
 
 # Output column of each forecast array, in reply order.
 _MEASURES = {
@@ -49,7 +50,7 @@ _MEASURES = {
 
 
 def _good_replies(feed: DataFrame) -> DataFrame:
-    return spread_small_input(feed.where(F.col("http_status") == 200))
+    return feed.where((F.col("http_status") == 200) & ends_as_object("body"))
 
 
 def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False) -> DataFrame:
@@ -161,9 +162,10 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
     """
     p = F.col("p")
     parsed = _good_replies(feed).select(
-        "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p")
-    )
-    usable = (p["status"] == "ok") & p["data"]["time"]["s"].isNotNull()
+        "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p"),
+        # The declared type turns a number into text, so only the reply itself tells them apart.
+        F.col("body").rlike(QUOTED_TIME).alias("quoted_time"))
+    usable = (p["status"] == "ok") & p["data"]["time"]["s"].isNotNull() & F.col("quoted_time")
     station = F.coalesce(p["data"]["city"]["name"], F.col("city_name"))
     # Everything read from the reply travels inside the generated rows, so no later
     # filter can be pushed below the generator and make Spark parse the body twice.
@@ -240,7 +242,7 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
     Columns: feed, fetch_id, city, http_status, reason.
     """
     def common(feed: DataFrame, schema) -> tuple[DataFrame, Column, Column]:
-        parsed = spread_small_input(feed).withColumn("p", parse_body("body", schema))
+        parsed = feed.withColumn("p", parse_body("body", schema))
         body = F.col("body")
         first = (
             F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
@@ -284,7 +286,7 @@ def api_failure_rates(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame
     (air quality) a reply whose status is not exactly 'ok'.
     """
     def rates(feed: DataFrame, name: str, schema, check_status: bool) -> DataFrame:
-        parsed = spread_small_input(feed).withColumn("p", parse_body("body", schema))
+        parsed = feed.withColumn("p", parse_body("body", schema))
         failed = (F.col("http_status").isNull() | (F.col("http_status") != 200)
                   | ~is_json_object("body", F.col("p")))
         if check_status:

@@ -46,9 +46,10 @@ def unpivot(df: DataFrame, cast_to: str = "string", exclude=(), remove=(), field
 
 
 def _slug(text: str) -> str:
-    """A safe column name: letters, digits and underscores, not starting with a digit."""
-    s = re.sub(r"[^a-zA-Z0-9_]", "", re.sub(r"[ -]", "_", text))
-    return f"_{s}" if s[:1].isdigit() else s
+    """A safe column name: lower-case words of ASCII letters and digits, joined by underscores."""
+    words = re.split("[ -]+", text.lower())
+    name = "_".join("".join(c for c in w if c == "_" or c.isascii() and c.isalnum()) for w in words)
+    return f"_{name}" if name[:1].isdigit() else name
 
 
 def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", cmp: str = "=", prefix: str = "",

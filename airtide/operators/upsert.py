@@ -41,6 +41,8 @@ from airtide.sources.tables import fresh_dir, remove_own_dir
 DAY = "day"
 VERSION = "_version"
 NEW = "_new"
+#: Empty file in a table's folder that says its creation has ended.
+CREATED = "_created"
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,12 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It is there or not, never half written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def read_raw(spark: SparkSession, path: str, layout: RawTable) -> DataFrame:
     """All stored rows, including the version and day columns."""
     return spark.read.schema(layout.stored_schema).parquet(path)
@@ -114,16 +122,19 @@ def create_raw_table(spark: SparkSession, path: str, layout: RawTable, adopt: Da
     """Create the day-partitioned table if it does not exist; return True when it was created.
 
     ``adopt`` optionally loads the rows of an existing unmanaged table (same
-    columns) into it, without versions. An existing table is left alone.
+    columns) into it, without versions. An existing table is left alone. A
+    table counts as existing once its creation has ended: what a killed one
+    left behind is written again, day by day.
     """
-    if _hadoop_exists(spark, path):
+    if any(_hadoop_exists(spark, f"{path}/{mark}") for mark in (CREATED, "_SUCCESS")):
         return False
     rows = adopt if adopt is not None else spark.createDataFrame([], layout.schema)
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields])
     stored = rows.withColumn(VERSION, F.lit(None).cast(layout.version_type)).withColumn(
         DAY, F.col(layout.time_col).cast("date")
     )
-    stored.hint("rebalance", DAY).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+    _write_days(stored, path)
+    _touch(spark, f"{path}/{CREATED}")
     return True
 
 
@@ -198,16 +209,18 @@ HIGH_WATER = "_id_high_water"
 
 
 def _read_high_water(spark: SparkSession, path: str, layout: RawTable) -> int:
-    """Largest id ever handed out; kept beside the table so loads need not scan every id."""
-    mark = f"{path}/{HIGH_WATER}"
-    if _hadoop_exists(spark, mark):
-        return spark.read.parquet(mark).first()[0]
-    return read_raw(spark, path, layout).agg(F.max("id")).first()[0] or 0
+    """Largest id ever handed out; kept beside the table so loads need not scan every id.
+
+    Each mark is an empty file named by its number, so an interrupted load leaves a whole mark or none.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{HIGH_WATER}/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    marks = [int(name) for name in (f.getPath().getName() for f in found) if name.isdigit()]
+    return max(marks) if marks else read_raw(spark, path, layout).agg(F.max("id")).first()[0] or 0
 
 
 def _write_high_water(spark: SparkSession, path: str, value: int) -> None:
-    spark.createDataFrame([(value,)], "high_water bigint").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/{HIGH_WATER}")
+    _touch(spark, f"{path}/{HIGH_WATER}/{value}")
 
 
 def upsert(
@@ -221,8 +234,7 @@ def upsert(
 
     Returns counts of touched days, updated and inserted rows.
     """
-    if not _hadoop_exists(spark, path):
-        create_raw_table(spark, path, layout)
+    create_raw_table(spark, path, layout)
     winners = newest_per_key(batch, layout).withColumn(DAY, F.col(layout.time_col).cast("date"))
 
     # The touched days are a short list (one entry per calendar day in the batch).

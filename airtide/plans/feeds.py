@@ -13,8 +13,8 @@ from airtide.functions import day_bucket, haversine_distance, json_number, slug_
 from airtide.operators import ingest, reshape
 from airtide.plans.common import warehouse_or_fresh
 from airtide.schemas import AQI_PAYLOAD, WEATHER_PAYLOAD
-from airtide.sources.payloads import parse_body, spread_small_input
-from airtide.sources.tables import materialize_table, read_table, register_tables
+from airtide.sources.payloads import parse_body
+from airtide.sources.tables import materialize_table, read_table, table_names
 
 
 def weather_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def station_distance_from_city(spark: SparkSession, root: str) -> DataFrame:
     p = F.col("p")
     geo = p["data"]["city"]["geo"]
     lat, lon = json_number(F.get(geo, 0)), json_number(F.get(geo, 1))
-    replies = spread_small_input(aqi_feed(spark, root).where(F.col("http_status") == 200)).select(
+    replies = aqi_feed(spark, root).where(F.col("http_status") == 200).select(
         "fetch_id", "city", parse_body("body", AQI_PAYLOAD).alias("p"))
     located = ((p["status"] == "ok") & p["data"]["idx"].isNotNull() & (F.size(geo) == 2)
                & lat.isNotNull() & lon.isNotNull())
@@ -147,6 +147,6 @@ def hour_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_landing_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Every landing table named like '%_feed', read as one table tagged with its source."""
-    register_tables(spark, root, ["weather_feed", "aqi_feed"])
-    return reshape.union_by_pattern(spark, "%_feed", source_column_name="source_relation")
+    """Every landing table of the root named like '%_feed', read as one table tagged with its source."""
+    named = [(n, read_table(spark, root, n)) for n in table_names(spark, root) if n.lower().endswith("_feed")]
+    return reshape.union_relations(named, source_column_name="source_relation")

@@ -19,21 +19,20 @@ from airtide.operators import ingest, marts, suite
 from airtide.operators.upsert import AIR_QUALITY_TABLE, WEATHER_TABLE, create_raw_table, raw_view, upsert
 from airtide.plans.common import air_quality_raw, all_relations, utc_now, warehouse_or_fresh, weather_raw
 from airtide.plans.warehouse import gate_tables
-from airtide.sources.tables import fresh_dir, materialize_table, materialize_view, read_table, remove_own_dir
+from airtide.sources.tables import fresh_dir, materialize_table, materialize_view, path_exists, read_table, remove_own_dir
 
 
-def write_quarantine(rejected: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Store refused rows. A batch id gives each micro-batch its own partition, so a replayed
-    micro-batch replaces its earlier copy instead of adding to it."""
-    if batch_id is None:
-        rejected.write.mode("overwrite").parquet(path)
-        return
-    (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def write_quarantine(rejected: DataFrame, path: str, keys: list[str]) -> None:
+    """Add refused rows to a quarantine table; rows whose keys it already holds are not added again."""
+    spark = rejected.sparkSession
+    rejected = rejected.dropDuplicates(keys)
+    if path_exists(spark, path):
+        rejected = rejected.join(spark.read.parquet(path).select(*keys), keys, "left_anti").select(*rejected.columns)
+    rejected.write.mode("append").parquet(path)
 
 
 def load_weather(spark: SparkSession, feed: DataFrame, table: str, quarantine: str,
-                 run_clock: dt.datetime | None = None, batch_id: int | None = None) -> dict:
+                 run_clock: dt.datetime | None = None) -> dict:
     """Parse, clean, quarantine and upsert one batch of forecast replies into the raw weather table.
 
     Redelivered copies need no de-duplication: the upsert keeps, per key,
@@ -46,7 +45,7 @@ def load_weather(spark: SparkSession, feed: DataFrame, table: str, quarantine: s
         staged = spark.read.parquet(scratch)
         rejected = staged.where(F.size(ingest.REASONS) > 0).select(
             "fetch_id", "position", F.col("raw_city").alias("city"), F.col("raw_time").alias("time"), ingest.REASONS)
-        write_quarantine(rejected.dropDuplicates(["fetch_id", "position"]), quarantine, batch_id)
+        write_quarantine(rejected, quarantine, ["fetch_id", "position"])
         accepted = staged.where(F.size(ingest.REASONS) == 0).select(*ingest.WEATHER_READING_COLUMNS)
         return upsert(spark, table, accepted, WEATHER_TABLE, run_clock or utc_now())
     finally:
@@ -54,7 +53,7 @@ def load_weather(spark: SparkSession, feed: DataFrame, table: str, quarantine: s
 
 
 def load_air_quality(spark: SparkSession, feed: DataFrame, table: str, quarantine: str,
-                     run_clock: dt.datetime | None = None, batch_id: int | None = None) -> dict:
+                     run_clock: dt.datetime | None = None) -> dict:
     """Parse, clean, quarantine and upsert one batch of air-quality replies into the raw table."""
     typed = ingest.with_air_quality_reasons(ingest.clean_air_quality(ingest.flatten_pollutants(feed, distinct=False)))
     scratch = fresh_dir(spark, "aqi-batch")
@@ -62,8 +61,8 @@ def load_air_quality(spark: SparkSession, feed: DataFrame, table: str, quarantin
         typed.write.parquet(scratch)
         staged = spark.read.parquet(scratch)
         accepted, rejected = ingest.split_rejects(staged)
-        write_quarantine(rejected.select("fetch_id", "parameter", "city", "location", ingest.REASONS)
-                         .dropDuplicates(["fetch_id", "parameter"]), quarantine, batch_id)
+        write_quarantine(rejected.select("fetch_id", "parameter", "city", "location", ingest.REASONS), quarantine,
+                         ["fetch_id", "parameter"])
         return upsert(spark, table, accepted, AIR_QUALITY_TABLE, run_clock or utc_now())
     finally:
         remove_own_dir(spark, scratch)

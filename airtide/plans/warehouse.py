@@ -84,12 +84,17 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     The counts run as one job; a relation that is missing or unreadable is
     reported as 'error' without stopping the report.
     """
+    weather, air = lambda: staged_weather(spark, root), lambda: staged_air_quality(spark, root)
+    # Every relation reads only the raw tables that it is made from.
     builders = {
         "weather_hourly": lambda: weather_raw(spark, root),
         "air_quality": lambda: air_quality_raw(spark, root),
+        "stg_weather": weather,
+        "stg_air_quality": air,
+        "mart_daily_weather": lambda: marts.mart_daily_weather(weather()),
+        "mart_daily_aqi": lambda: marts.mart_daily_aqi(air()),
+        "mart_combined_daily": lambda: combined_daily(spark, root),
     }
-    for name in ("stg_weather", "stg_air_quality", "mart_daily_weather", "mart_daily_aqi", "mart_combined_daily"):
-        builders[name] = (lambda n: lambda: all_relations(weather_raw(spark, root), air_quality_raw(spark, root))[n])(name)
 
     frames, counts = {}, {}
     for name, build in builders.items():
@@ -115,7 +120,11 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 class TooFewRows(RuntimeError):
-    """A gate found a table with fewer rows than required."""
+    """A gate found a table with fewer rows than required; ``report`` has every table's name, count and result."""
+
+    def __init__(self, message: str, report: list[tuple[str, int, bool]]) -> None:
+        super().__init__(message)
+        self.report = report
 
 
 _GATE_SCHEMA = T.StructType([
@@ -132,9 +141,9 @@ def gate_tables(spark: SparkSession, tables: dict[str, DataFrame], min_rows: int
         union = f if union is None else union.unionByName(f)
     rows = [(r["table_name"], r["row_count"], r["passed"]) for r in union.collect()]
     report = spark.createDataFrame(rows, _GATE_SCHEMA)
-    failing = [r[0] for r in rows if not r[2]]
-    if failing:
-        raise TooFewRows(f"fewer than {min_rows} row(s) in: {', '.join(failing)}")
+    if not all(passed for _, _, passed in rows):
+        counts = ", ".join(f"{name}: {n}" for name, n, _ in rows)
+        raise TooFewRows(f"a table has fewer than {min_rows} row(s); {counts}", rows)
     return report
 
 

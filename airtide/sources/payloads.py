@@ -28,6 +28,11 @@ def parse_body(body, schema: T.StructType) -> Column:
     return F.from_json(body, with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def ends_as_object(body) -> Column:
+    """True when the text ends with a closing brace; a parser alone accepts an object with other text after it."""
+    return (F.col(body) if isinstance(body, str) else body).rlike(r"\}\s*\z")
+
+
 def is_json_object(body, parsed: Column) -> Column:
     """True when the body text is a JSON object.
 
@@ -36,7 +41,7 @@ def is_json_object(body, parsed: Column) -> Column:
     an array, a scalar, HTML or a truncated reply.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return body.isNotNull() & (
+    return F.coalesce(ends_as_object(body), F.lit(False)) & (
         (parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()) | F.json_object_keys(body).isNotNull()
     )
 
@@ -54,14 +59,3 @@ def distinct_fetches(feed: DataFrame) -> DataFrame:
     """
     return feed.dropDuplicates(["fetch_id"])
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch that arrives in fewer partitions than the cluster has cores.
-
-    Parsing replies is CPU work that happens before any shuffle, so a small
-    batch stored in one file would be parsed by one core. Such a batch is
-    redistributed round-robin; a large input already has many splits and is
-    returned unchanged, so it is never shuffled by this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -16,6 +16,7 @@ the loads keep the newest fetch per key, so a repeated reply is harmless.
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
@@ -23,7 +24,7 @@ import urllib.request
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ Fetch = Callable[[str], tuple]
 # means executors need no separate install of the package to run it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Tasks that share the requests of one run.
+REQUEST_TASKS = 32
 # Hourly variables requested from the forecast service, in request order.
 HOURLY_VARIABLES = "temperature_2m,relative_humidity_2m,windspeed_10m,precipitation"
 
@@ -46,24 +49,29 @@ def http_fetch(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
             return r.status, r.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as e:
         return e.code, e.read().decode("utf-8", "replace") if e.fp else None
-    except (urllib.error.URLError, OSError):
+    except (OSError, http.client.HTTPException):  # no answer, or one that was cut off
         return 0, None
 
 
-def _land(requests: DataFrame, fetch: Fetch | None, mask: str | None = None) -> DataFrame:
-    """Run the requests (columns city, url) and return feed rows."""
+def _land(requests: DataFrame, fetch: Fetch | None, mask: str | None = None, tasks: int = REQUEST_TASKS) -> DataFrame:
+    """Run the requests (columns city, url) in so many tasks and return feed rows.
+
+    A fetch id holds the request's microsecond, later than the task's previous one, and the task's number.
+    """
     fetch = fetch or http_fetch
 
     def run(batches):
+        task, last = TaskContext.get().partitionId() % 4096, 0
         for batch in batches:
             cities = batch.column("city").to_pylist()
             urls = batch.column("url").to_pylist()
             out = {k: [] for k in FEED.fieldNames()}
-            for i, (city, url) in enumerate(zip(cities, urls)):
-                requested = time.time()
+            for city, url in zip(cities, urls):
+                requested = max(time.time(), (last + 1) / 1_000_000)
+                last = int(requested * 1_000_000)
                 status, body = fetch(url)
                 landed = time.time()
-                out["fetch_id"].append(int(requested * 1_000_000) * 1000 + i % 1000)
+                out["fetch_id"].append(last * 4096 + task)
                 out["city"].append(city)
                 out["requested_at"].append(int(requested * 1_000_000))
                 out["landed_at"].append(int(landed * 1_000_000))
@@ -78,7 +86,7 @@ def _land(requests: DataFrame, fetch: Fetch | None, mask: str | None = None) ->
                 pa.array(out["body"], pa.string()),
             ], names=FEED.fieldNames())
 
-    return requests.mapInArrow(run, FEED)
+    return requests.repartition(tasks).mapInArrow(run, FEED)
 
 
 def weather_request_url(base_url: str, past_days: int = 7, forecast_days: int = 7) -> Column:

@@ -38,7 +38,7 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, table: str, quaran
     totals = {"batches": 0, "inserted": 0, "updated": 0}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        stats = load(batch.sparkSession, batch, table, quarantine, run_clock or utc_now(), batch_id)
+        stats = load(batch.sparkSession, batch, table, quarantine, run_clock or utc_now())
         totals["batches"] += 1
         totals["inserted"] += stats["inserted"]
         totals["updated"] += stats["updated"]

@@ -73,6 +73,7 @@ def test_url_parts(spark):
         ("http://example.com/",),
         ("https://example.com/a/b#frag",),
         ("example.com?user_id=7",),
+        ("https://api.example?next=/a/b&token=made-up",),
         ("example.com",),
         (None,),
     ]
@@ -82,10 +83,11 @@ def test_url_parts(spark):
     assert got == [
         ("www.example.com:8080", "a/b", "4.5", None),
         ("example.com", "path/to", None, None),
-        ("com.example.app", "/com.example.app/open", None, None),
+        ("com.example.app", "open", None, None),
         ("example.com", "", None, None),
         ("example.com", "a/b#frag", None, None),
         ("example.com", "", None, "7"),
+        ("api.example", "", None, None),
         ("example.com", "example.com", None, None),
         (None, None, None, None),
     ]
@@ -146,6 +148,18 @@ def test_air_quality_rejects_reasons(spark):
     assert one(ingest.air_quality_rejects(df)).reasons == ["null_city", "location_too_long"]
 
 
+def test_replies_must_match_their_form(spark):
+    hour = ('{"hourly":{"time":["%s"],"temperature_2m":[1],"relative_humidity_2m":[1],"windspeed_10m":[1],'
+            '"precipitation":[0]}}')
+    # Made-up replies: one with HTML after the object, one whose time ends in a line break, one good.
+    bodies = [hour % "2026-11-01T00:00" + " <html>", hour % "2026-11-01T01:00\\n", hour % "2026-11-01T02:00"]
+    flat = ingest.flatten_hourly(feed(spark, bodies, city="\u00a0port-varden "), with_city_name=True)
+    clean = ingest.clean_weather(flat).collect()
+    assert [(r.fetch_id, r.city) for r in clean] == [(3, "PORT VARDEN")]
+    numeric = '{"status":"ok","data":{"iaqi":{"pm25":{"v":4}},"time":{"s":1793491200}}}'
+    assert ingest.flatten_pollutants(feed(spark, [numeric])).count() == 0
+
+
 # Staging and marts -----------------------------------------------------------------------
 
 def test_staging_and_marts(spark):
@@ -190,52 +204,53 @@ def test_generate_series_and_date_spine(spark):
 
 
 def test_select_except_blank_to_null_unpivot(spark):
-    df = spark.createDataFrame([("a", "", 1), ("  ", None, 2)], "Field_1 string, field_2 string, field_3 int")
-    assert reshape.select_except(df, ["FIELD_3"]).columns == ["Field_1", "field_2"]
-    assert reshape.select_except(df, [], prefix="p_").columns == ["p_Field_1", "p_field_2", "p_field_3"]
-    blanks = reshape.blank_to_null(df).collect()
-    assert blanks[0].field_2 is None and blanks[1].Field_1 == "  "
-    people = spark.createDataFrame([(1, dt.date(2017, 1, 1), "active", "a", True), (2, None, None, "b", False),
-                                    (3, dt.date(2017, 1, 3), "x", "c", None)],
-                                   "customer_id int, created_at date, status string, segment string, is_updated boolean")
-    long = reshape.unpivot(people, exclude=["customer_id", "CREATED_AT"], remove=["segment"])
-    rows = long.collect()
-    assert len(rows) == 6 and {r.value for r in rows if r.field_name == "is_updated"} == {"true", "false", None}
+    df = spark.createDataFrame([("OZONE", "", 1), ("  ", None, 2)], "Station_Name string, unit string, idx int")
+    assert reshape.select_except(df, ["IDX"]).columns == ["Station_Name", "unit"]
+    assert reshape.select_except(df, [], prefix="raw_").columns == ["raw_Station_Name", "raw_unit", "raw_idx"]
+    blanks = {r.idx: r for r in reshape.blank_to_null(df).collect()}
+    assert blanks[1].unit is None and blanks[2].Station_Name == "  "
+    hours = spark.createDataFrame(
+        [(1, T0, 11.5, 80, "a"), (2, T0, None, 75, "b")],
+        "id int, measured_at timestamp, temperature double, humidity int, loader string")
+    long = reshape.unpivot(hours, exclude=["id", "MEASURED_AT"], remove=["loader"]).collect()
+    assert len(long) == 4 and {r.value for r in long if r.field_name == "temperature"} == {"11.5", None}
 
 
 def test_pivot_zero_fill(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "red"), ("M", "red")], "size string, color string")
-    m = one(reshape.pivot(df, ["size"], "color", ["red", "blue"]).where("size = 'M'"))
-    assert (m.red, m.blue) == (1, 0)
-    slug = reshape.pivot(df, ["size"], "color", ["blue's"], quote_identifiers=False)
-    assert "blues" in slug.columns
+    df = spark.createDataFrame([("LAKE", "PM25"), ("LAKE", "O3"), ("LAKE", "PM25"), ("PORT", "PM25")],
+                               "city string, code string")
+    port = one(reshape.pivot(df, ["city"], "code", ["PM25", "O3"]).where("city = 'PORT'"))
+    assert (port.PM25, port.O3) == (1, 0)
+    named = reshape.pivot(df, ["city"], "code", ["Fine - PM", "10 um"], quote_identifiers=False)
+    assert named.columns == ["city", "fine_pm", "_10_um"]
 
 
 def test_deduplicate_and_latest(spark):
-    df = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1), (None, "d", 5)], "user_id int, event string, version int")
-    kept = {r.user_id: r.version for r in reshape.deduplicate(df, ["user_id"], ["version desc"]).collect()}
-    assert kept == {1: 2, 2: 1, None: 5}
+    df = spark.createDataFrame([("s1", 4.0, 1), ("s1", 5.0, 2), ("s2", 6.0, 1), (None, 7.0, 5)],
+                               "station string, value double, fetch_id int")
+    kept = {r.station: r.fetch_id for r in reshape.deduplicate(df, ["station"], ["fetch_id desc"]).collect()}
+    assert kept == {"s1": 2, "s2": 1, None: 5}
 
 
 def test_column_values(spark):
-    df = spark.createDataFrame([(c, "left" if i % 2 == 0 else "right") for i, c in enumerate("abcdefgh")] + [("a", "left")],
-                               "field string, condition string")
-    got = [r.value for r in reshape.column_values(df, "field", where="condition = 'left'").collect()]
-    assert got == ["a", "c", "e", "g"]
-    assert reshape.column_values(df, "field", max_records=1).count() == 1
+    df = spark.createDataFrame([("PM25", "LAKE"), ("O3", "LAKE"), ("NO2", "PORT"), ("PM25", "LAKE")],
+                               "code string, city string")
+    got = [r.value for r in reshape.column_values(df, "code", where="city = 'LAKE'").collect()]
+    assert sorted(got) == ["O3", "PM25"]
+    assert reshape.column_values(df, "code", max_records=1).count() == 1
 
 
 def test_union_relations_and_pattern(spark):
-    a = spark.createDataFrame([(1, "x", "12"), (2, "y", "text")], "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(3, "red", 7), (4, "blue", 8), (5, None, None)], "id int, favorite_color string, favorite_number int")
-    u = reshape.union_relations([("a", a), ("b", b)])
-    assert u.count() == 5 and dict(u.dtypes)["favorite_number"] == "string"
-    assert u.columns == ["_source_relation", "id", "name", "favorite_number", "favorite_color"]
+    hours = spark.createDataFrame([(1, "LAKE", "12"), (2, "PORT", "calm")], "id int, city string, wind string")
+    readings = spark.createDataFrame([(3, "O3", 7), (4, "PM25", 8), (5, None, None)], "id int, code string, wind int")
+    u = reshape.union_relations([("hours", hours), ("readings", readings)])
+    assert u.count() == 5 and dict(u.dtypes)["wind"] == "string"
+    assert u.columns == ["_source_relation", "id", "city", "wind", "code"]
     with pytest.raises(ValueError):
-        reshape.union_relations([("a", a)], include=["id"], exclude=["name"])
-    for i in range(3):
-        spark.createDataFrame([(i, "e"), (i + 10, "f")], "user_id int, event string").createOrReplaceTempView(f"shard_events_{i}")
-    assert reshape.union_by_pattern(spark, "shard_EVENTS_%").count() == 6
+        reshape.union_relations([("hours", hours)], include=["id"], exclude=["city"])
+    for month in (8, 9):
+        hours.withColumn("month", F.lit(month)).createOrReplaceTempView(f"hours_2026_{month}")
+    assert reshape.union_by_pattern(spark, "HOURS_2026_%").count() == 4
 
 
 def test_attach_scalar(spark):
