@@ -7,8 +7,6 @@ of the same or a higher rank is dropped: ``GPL version 3`` hides the ``GPL`` in
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,13 @@ from airtide.llm.scratch import documents
 
 #: Phrases that always count, wherever their words stand in a row, whatever other signatures say.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
-#: Every signature has a word that contains one of licenc, licens, gpl, gfdl, mpl, asl, eupl, cddl, cc, cc0, wtfpl,
-#: cecill, bsd, domain and reserved. Their first letters stand apart, which lets most places be skipped at once.
-MENTION = (r"(?i)[lgmaewcbdr](?:icen[sc]|pl|fdl|sl|upl|ddl|c[^a-z0-9]|c0|tfpl|ecill|sd|omain|eserved)")
+#: Every signature has a word that begins like this.
+MENTION = (r"(?i)(?<![a-z0-9])(?:licen[sc]|unlicense|[al]?gpl|gfdl|mpl|asl|eupl|cddl|cc0?(?![a-z0-9])|commons|wtfpl|cecill"
+           r"|bsd|domain|reserved)")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: ASCII letters, digits and everything beyond ASCII. Listing the other characters one by one lets the regular
+#: expression engine use a table, which is several times faster than ranges.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 
 def numbered_words(text: Column) -> Column:
@@ -42,15 +42,17 @@ def phrase_starts(numbered: Column, phrase: str) -> Column:
 
 def detections(numbered: Column) -> Column:
     """Licenses found in numbered words: structs of first and last word, ``rank`` and ``label``, in text order."""
-    known = F.from_json(F.lit(json.dumps(rules())), "array<struct<label string, keyword string, pattern string, rank int>>")
-    likely = F.filter(known, lambda r: F.contains(numbered, r["keyword"]))
+    known = rules()
+    keywords, patterns, labels = (F.lit([r[k] for r in known]) for k in ("keyword", "pattern", "label"))
+    ranks = F.lit([r["rank"] for r in known])
+    likely = F.filter(F.lit([*range(len(known))]), lambda i: F.contains(numbered, F.get(keywords, i)))
     # Of all places that start with the same word, the longest comes first, then the highest rank.
-    places = F.flatten(F.transform(likely, lambda r: F.transform(
-        F.regexp_extract_all(numbered, r["pattern"], F.lit(0)), lambda m: F.struct(
+    places = F.flatten(F.transform(likely, lambda i: F.transform(
+        F.regexp_extract_all(numbered, F.get(patterns, i), F.lit(0)), lambda m: F.struct(
             _first_number(m).alias("first"),
             (-_first_number(F.element_at(F.split(F.rtrim(m), " "), -1))).alias("minus_last"),
-            r["rank"].alias("rank"), r["label"].alias("label")))))
-    nothing = F.filter(places, lambda _: F.lit(False))
+            F.get(ranks, i).alias("rank"), F.get(labels, i).alias("label")))))
+    nothing = F.array().cast("array<struct<first: bigint, minus_last: bigint, rank: int, label: string>>")
 
     def add(state: Column, d: Column) -> Column:
         last = -d["minus_last"]

@@ -23,7 +23,7 @@ def address_keys(url: Column) -> Column:
     ``a.b.example/x/y.html``. Query and fragment play no part. An address without a host has no keys.
     """
     host = host_of(url)
-    labels = F.split(host, r"\\.")
+    labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.regexp_extract(url, r"^[^:]+://[^/?#]*/([^?#]*)", 1)
