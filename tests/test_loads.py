@@ -124,8 +124,8 @@ def test_late_older_reply_does_not_overwrite_newer(spark):
     t0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
     newer = [(20, "calder-reach", t0, t0, "u", 200, body % "9.5")]
     older = [(10, "calder-reach", t0, t0, "u", 200, body % "1.0")]
-    loads.load_weather(spark, spark.createDataFrame(newer, FEED), table, f"{wh}/q", CLOCK, 0)
-    loads.load_weather(spark, spark.createDataFrame(older, FEED), table, f"{wh}/q", CLOCK, 1)
+    loads.load_weather(spark, spark.createDataFrame(newer, FEED), table, f"{wh}/q", CLOCK)
+    loads.load_weather(spark, spark.createDataFrame(older, FEED), table, f"{wh}/q", CLOCK)
     rows = raw_view(spark, table, WEATHER_TABLE).collect()
     assert len(rows) == 1 and rows[0]["temperature"] == 9.5 and rows[0]["city"] == "CALDER REACH"
 
