@@ -42,12 +42,13 @@ def mart_daily_weather(stg: DataFrame) -> DataFrame:
     )
 
 
-def mart_daily_aqi(stg: DataFrame) -> DataFrame:
+def mart_daily_aqi(stg: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per day, city and pollutant code as staged: mean, extremes and number of readings.
 
-    All stations of a city are pooled, each reading weighted equally.
+    All stations of a city are pooled, each reading weighted equally, unless
+    ``by`` names further columns to group on.
     """
-    return stg.groupBy(day_bucket("measured_at").alias("date"), "city_name", "pollutant_type").agg(
+    return stg.groupBy(day_bucket("measured_at").alias("date"), "city_name", "pollutant_type", *by).agg(
         exact_mean("measurement_value").alias("avg_value"),
         F.max("measurement_value").alias("max_value"),
         F.min("measurement_value").alias("min_value"),

@@ -71,6 +71,23 @@ def api_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     return ingest.api_failure_rates(weather_feed(spark, root), aqi_feed(spark, root))
 
 
+def late_landing_replies(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per feed and UTC request day: replies, those that landed late, and the longest lag in seconds.
+
+    A reply delivered several times counts once.
+    """
+    both = None
+    for name, feed in (("weather_feed", weather_feed(spark, root)), ("aqi_feed", aqi_feed(spark, root))):
+        replies = feed.select("fetch_id", "requested_at", "landed_at").dropDuplicates(["fetch_id"]).select(
+            F.lit(name).alias("feed"),
+            F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / 86_400_000_000).cast("int")).alias("day"),
+            (F.unix_micros("landed_at") - F.unix_micros("requested_at")).alias("lag"))
+        both = replies if both is None else both.unionByName(replies)
+    return both.groupBy("feed", "day").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("lag") > late_after_seconds * 1_000_000).alias("n_late"),
+        (F.max("lag") / 1_000_000).alias("max_lag_seconds"))
+
+
 def forecast_revision_spread(spark: SparkSession, root: str) -> DataFrame:
     """For each city hour reported by several replies: first and last temperature and the revision.
 

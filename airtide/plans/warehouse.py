@@ -61,6 +61,16 @@ def mart_combined_daily(spark: SparkSession, root: str, warehouse: str | None =
     return _publish(spark, combined_daily(spark, root), warehouse, "mart_combined_daily")
 
 
+def station_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Daily air quality per station and pollutant, to see when one station moves its city's daily average.
+
+    A missing station name and an empty one are groups of their own.
+    """
+    daily = marts.mart_daily_aqi(staged_air_quality(spark, root), by=("station_name",))
+    return daily.select("date", "city_name", "station_name", "pollutant_type", "avg_value", "max_value", "min_value",
+                        "reading_count")
+
+
 def serve_latest_first(spark: SparkSession, root: str) -> DataFrame:
     """The daily air-quality mart newest day first, pollutants then cities alphabetically."""
     mart = marts.mart_daily_aqi(staged_air_quality(spark, root))
