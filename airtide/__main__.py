@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from airtide.plans import feeds, loads, quality, tables, warehouse
+from airtide.plans import analysis, feeds, loads, quality, repair, tables, warehouse
 from airtide.streaming.incremental import ingest_incremental
 
-JOB_MODULES = (quality, warehouse, feeds, tables, loads)
+JOB_MODULES = (quality, warehouse, feeds, tables, loads, analysis, repair)
 
 
 def find_job(name: str):

@@ -53,7 +53,8 @@ def _good_replies(feed: DataFrame) -> DataFrame:
     return feed.where((F.col("http_status") == 200) & ends_as_object("body"))
 
 
-def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False) -> DataFrame:
+def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False,
+                   with_request_time: bool = False) -> DataFrame:
     """One row per reported hour of every good forecast reply.
 
     Position ``i`` (1-based) gives a row only while it lies within all five
@@ -69,15 +70,24 @@ def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool
     in whole-stage generated code rather than inside a lambda.
 
     With ``with_city_name`` the normalized city is added as ``city_name``,
-    computed once per reply rather than once per hour.
+    computed once per reply rather than once per hour. With
+    ``with_request_time`` the city's wall-clock time of the request is added as
+    ``requested_local``, NULL when the reply gives no offset from UTC.
 
     Columns: fetch_id, city, position, time, temperature, humidity, windspeed, precipitation.
     """
     keep = ["fetch_id", "city"] + (["city_name"] if with_city_name else [])
     per_reply = ["fetch_id", "city"] + ([normalize_slug("city").alias("city_name")] if with_city_name else [])
+    payload = WEATHER_PAYLOAD
+    if with_request_time:
+        payload = T.StructType([*WEATHER_PAYLOAD.fields, T.StructField("utc_offset_seconds", T.DoubleType())])
+    replies = _good_replies(feed).select(*per_reply, "requested_at", parse_body("body", payload).alias("p"))
+    if with_request_time:
+        seconds = F.unix_micros("requested_at") / 1_000_000 + F.col("p.utc_offset_seconds")
+        local = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+        replies, keep = replies.withColumn("requested_local", local), [*keep, "requested_local"]
     arrays = (
-        _good_replies(feed)
-        .select(*per_reply, parse_body("body", WEATHER_PAYLOAD).alias("p"))
+        replies
         .select(*keep, *[F.col(f"p.hourly.{a}").alias(a) for a in WEATHER_ARRAYS])
     )
     cols = [F.col(a) for a in WEATHER_ARRAYS]
@@ -110,12 +120,14 @@ def typed_weather(flat: DataFrame, city: str | None = None) -> DataFrame:
     single configured place); by default the request city is used.
 
     Columns: fetch_id, position, timestamp, city, temperature, humidity,
-    windspeed, precipitation, reasons, plus the reply's ``raw_city`` and ``raw_time``.
+    windspeed, precipitation, reasons, plus the reply's ``raw_city`` and ``raw_time``
+    (and ``requested_local`` if the hours carry it).
     """
     if city is not None:
         city = normalize_slug(F.lit(city))
     else:
         city = F.col("city_name") if "city_name" in flat.columns else normalize_slug("city")
+    request_time = [c for c in flat.columns if c == "requested_local"]
     typed = flat.where(F.col("temperature").isNotNull()).select(
         "fetch_id",
         "position",
@@ -124,11 +136,12 @@ def typed_weather(flat: DataFrame, city: str | None = None) -> DataFrame:
         *[round_measure(m).alias(m) for m in _MEASURES.values()],
         F.col("city").alias("raw_city"),
         F.col("time").alias("raw_time"),
+        *request_time,
     )
     # Reasons refer to the computed columns, so the parsing is not repeated for them.
     return typed.select(
         "fetch_id", "position", "timestamp", F.col("_city").alias("city"), *_MEASURES.values(),
-        weather_reasons(F.col("timestamp"), F.col("_city")).alias(REASONS), "raw_city", "raw_time",
+        weather_reasons(F.col("timestamp"), F.col("_city")).alias(REASONS), "raw_city", "raw_time", *request_time,
     )
 
 

@@ -15,11 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.operators import ingest, marts, suite
+from airtide.operators import ingest, staging, suite
 from airtide.operators.upsert import AIR_QUALITY_TABLE, WEATHER_TABLE, create_raw_table, raw_view, upsert
 from airtide.plans.common import air_quality_raw, all_relations, utc_now, warehouse_or_fresh, weather_raw
-from airtide.plans.warehouse import gate_tables
-from airtide.sources.tables import fresh_dir, materialize_table, materialize_view, path_exists, read_table, remove_own_dir
+from airtide.plans.warehouse import gate_tables, publish_marts
+from airtide.sources.tables import fresh_dir, materialize_table, path_exists, read_table, remove_own_dir
 
 
 def write_quarantine(rejected: DataFrame, path: str, keys: list[str]) -> None:
@@ -114,14 +114,9 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
         weather, air = weather_job.result(), air_job.result()
     gate_tables(spark, {"weather_hourly": weather, "air_quality": air}, 1)
 
-    rel = all_relations(weather, air, loaded_at=clock.replace(tzinfo=dt.timezone.utc))
-    materialize_view(rel["stg_weather"], "stg_weather")
-    materialize_view(rel["stg_air_quality"], "stg_air_quality")
-    published = dict(rel)
-    for name in ("mart_daily_weather", "mart_daily_aqi"):
-        published[name] = materialize_table(rel[name], f"{wh}/marts/{name}")
-    # The combined mart joins the two written marts rather than aggregating the staging views again.
-    combined = marts.mart_combined_daily(published["mart_daily_weather"], published["mart_daily_aqi"])
-    published["mart_combined_daily"] = materialize_table(combined, f"{wh}/marts/mart_combined_daily")
+    loaded_at = clock.replace(tzinfo=dt.timezone.utc)
+    staging.publish_weather(spark, f"{wh}/raw/weather_hourly", loaded_at)
+    staging.publish_air_quality(spark, f"{wh}/raw/air_quality", loaded_at)
+    published = publish_marts(all_relations(weather, air, loaded_at), wh)
     materialize_table(suite.run_checks(published, suite.project_suite()), f"{wh}/reports/check_results")
     return published["mart_combined_daily"]

@@ -7,12 +7,15 @@ optional ``warehouse`` folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from airtide.operators import checks, marts, suite
+from airtide.operators import checks, marts, staging, suite
+from airtide.operators.upsert import AIR_QUALITY_TABLE, WEATHER_TABLE, raw_view
 from airtide.plans.common import (
     air_quality_raw,
     all_relations,
@@ -21,17 +24,20 @@ from airtide.plans.common import (
     warehouse_or_fresh,
     weather_raw,
 )
-from airtide.sources.tables import materialize_table, materialize_view
+from airtide.sources.tables import materialize_table, path_exists, table_path
+
+
+MARTS = ("mart_daily_weather", "mart_daily_aqi", "mart_combined_daily")
 
 
 def stg_weather(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
     """Publish the weather staging view (evaluated on every read) and return it."""
-    return materialize_view(staged_weather(spark, root, loaded_at), "stg_weather")
+    return staging.publish_weather(spark, table_path(root, "weather_hourly"), loaded_at)
 
 
 def stg_air_quality(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
     """Publish the air-quality staging view (evaluated on every read) and return it."""
-    return materialize_view(staged_air_quality(spark, root, loaded_at), "stg_air_quality")
+    return staging.publish_air_quality(spark, table_path(root, "air_quality"), loaded_at)
 
 
 def _publish(spark: SparkSession, df: DataFrame, warehouse: str | None, name: str) -> DataFrame:
@@ -49,6 +55,27 @@ def mart_daily_aqi(spark: SparkSession, root: str, warehouse: str | None = None)
     return _publish(spark, marts.mart_daily_aqi(staged_air_quality(spark, root)), warehouse, "mart_daily_aqi")
 
 
+def publish_marts(relations: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
+    """Rewrite the three marts below ``warehouse``; returns the relations with the marts read from what was written."""
+    published = dict(relations)
+    for name in ("mart_daily_weather", "mart_daily_aqi"):
+        published[name] = materialize_table(relations[name], f"{warehouse}/marts/{name}")
+    # The combined mart joins the two written marts rather than aggregating the staging views again.
+    combined = marts.mart_combined_daily(published["mart_daily_weather"], published["mart_daily_aqi"])
+    published["mart_combined_daily"] = materialize_table(combined, f"{warehouse}/marts/mart_combined_daily")
+    return published
+
+
+def published_relations(spark: SparkSession, warehouse: str) -> dict[str, DataFrame] | None:
+    """Staging over the raw tables of a warehouse, with its marts as written; None before its first daily run."""
+    raw, written = f"{warehouse}/raw", {m: f"{warehouse}/marts/{m}" for m in MARTS}
+    if not all(path_exists(spark, p) for p in (f"{raw}/weather_hourly", f"{raw}/air_quality", *written.values())):
+        return None
+    relations = all_relations(raw_view(spark, f"{raw}/weather_hourly", WEATHER_TABLE),
+                              raw_view(spark, f"{raw}/air_quality", AIR_QUALITY_TABLE))
+    return relations | {m: spark.read.parquet(p) for m, p in written.items()}
+
+
 def combined_daily(spark: SparkSession, root: str) -> DataFrame:
     """The combined daily mart as a lazy frame (weather days with their PM2.5 figures)."""
     daily = marts.mart_daily_weather(staged_weather(spark, root))
@@ -77,9 +104,13 @@ def serve_latest_first(spark: SparkSession, root: str) -> DataFrame:
     return marts.latest_first(mart, then_by=("pollutant_type", "city_name"))
 
 
-def current_city_conditions(spark: SparkSession, root: str) -> DataFrame:
-    """Each city's latest combined-mart day: the dashboard's current view."""
-    return marts.current_conditions(combined_daily(spark, root))
+def current_city_conditions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Each city's latest combined-mart day: the dashboard's current view.
+
+    With a ``warehouse`` the mart written there is read; without one it is made from the raw tables.
+    """
+    combined = spark.read.parquet(f"{warehouse}/marts/mart_combined_daily") if warehouse else combined_daily(spark, root)
+    return marts.current_conditions(combined)
 
 
 _COUNT_SCHEMA = T.StructType([
@@ -88,11 +119,12 @@ _COUNT_SCHEMA = T.StructType([
 ])
 
 
-def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Row count and status (populated, empty, error) of the raw tables, staging views and marts.
 
     The counts run as one job; a relation that is missing or unreadable is
-    reported as 'error' without stopping the report.
+    reported as 'error' without stopping the report. With a ``warehouse``
+    the marts are counted as written there.
     """
     weather, air = lambda: staged_weather(spark, root), lambda: staged_air_quality(spark, root)
     # Every relation reads only the raw tables that it is made from.
@@ -105,6 +137,8 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
         "mart_daily_aqi": lambda: marts.mart_daily_aqi(air()),
         "mart_combined_daily": lambda: combined_daily(spark, root),
     }
+    if warehouse:
+        builders |= {m: partial(spark.read.parquet, f"{warehouse}/marts/{m}") for m in MARTS}
 
     frames, counts = {}, {}
     for name, build in builders.items():
@@ -164,8 +198,13 @@ def raw_tables_have_rows(spark: SparkSession, root: str, min_rows: int = 1) -> D
 
 
 def run_quality_checks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Run the project's 22-check suite over staging and marts; write and return the report."""
-    relations = all_relations(weather_raw(spark, root), air_quality_raw(spark, root))
+    """Run the project's 22-check suite over staging and marts; write and return the report.
+
+    A ``warehouse`` that a daily run has filled is checked itself, its marts as written. Otherwise the checks run
+    over the raw tables of ``root``.
+    """
+    relations = warehouse and published_relations(spark, warehouse.rstrip("/"))
+    relations = relations or all_relations(weather_raw(spark, root), air_quality_raw(spark, root))
     report = suite.run_checks(relations, suite.project_suite())
     wh = warehouse_or_fresh(spark, warehouse, "checks")
     return materialize_table(report, f"{wh}/reports/check_results")

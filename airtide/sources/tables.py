@@ -17,7 +17,11 @@ from pyspark.sql.utils import AnalysisException
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one relation of a root folder."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def table_names(spark: SparkSession, root: str) -> list[str]:
@@ -47,12 +51,6 @@ def register_tables(spark: SparkSession, root: str, names) -> None:
         read_table(spark, root, n).createOrReplaceTempView(n)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a view that is evaluated again on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def materialize_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     """Rebuild a table in full at ``path`` and return a scan of what was written."""
     writer = df.write.mode("overwrite")

@@ -7,10 +7,12 @@ import io
 
 import pytest
 
-from airtide.plans import feeds, quality, tables, warehouse
+from airtide.plans import analysis, feeds, quality, tables, warehouse
 from tests.conftest import scale_dir
 
 LAZY_JOBS = [
+    (analysis, n) for n in ("air_quality_spells", "weather_pollution_correlation", "forecast_accuracy")
+] + [
     (quality, n) for n in (
         "rowcount_raw_vs_staged", "staged_fewer_than_raw", "combined_matches_weather_mart",
         "city_cardinality_weather_vs_aqi", "orphan_air_quality_cities", "hourly_gaps", "overlapping_reading_hours",

@@ -5,10 +5,10 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from airtide.plans import feeds, loads, quality, reference_sql, tables, warehouse
+from airtide.plans import analysis, feeds, loads, quality, reference_sql, tables, warehouse
 from tests.conftest import norm_rows, scale_dir
 
-MODULES = (quality, warehouse, feeds, tables, loads)
+MODULES = (quality, warehouse, feeds, tables, loads, analysis)
 TABLES = ("locations", "weather_feed", "aqi_feed", "weather_hourly", "air_quality")
 
 
