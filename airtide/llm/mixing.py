@@ -95,14 +95,14 @@ def plan_mix(sized: DataFrame) -> DataFrame:
 def copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds ``copies``, how often the mix takes a document, with ``source_size`` and ``target`` of its source.
 
-    Needs the columns that ``plan_mix`` took.
+    Needs the columns that ``plan_mix`` took. Columns of the three added names are replaced, all others stay.
     """
-    plan = plan.withColumnRenamed("source", "planned_source")
-    partial = (_bucket() < F.col("last_bucket")) | (
-        (_bucket() == F.col("last_bucket")) & (F.struct("key", "doc_id") <= F.col("last")))
-    return docs.join(plan, docs["source"].eqNullSafe(plan["planned_source"])).withColumn(
-        "copies", F.col("passes") + F.coalesce(partial, F.lit(False)).cast("long")).drop(
-        "planned_source", "passes", "rest", "last_bucket", "last")
+    partial = (_bucket() < plan["last_bucket"]) | (
+        (_bucket() == plan["last_bucket"]) & (F.struct(docs["key"], docs["doc_id"]) <= plan["last"]))
+    added = {"source_size": plan["source_size"], "target": plan["target"],
+             "copies": plan["passes"] + F.coalesce(partial, F.lit(False)).cast("long")}
+    return docs.join(plan, docs["source"].eqNullSafe(plan["source"])).select(
+        *[docs[c] for c in docs.columns if c not in added], *[value.alias(name) for name, value in added.items()])
 
 
 def with_keys(docs: DataFrame, seed: int = 0) -> DataFrame:

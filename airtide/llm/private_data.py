@@ -147,7 +147,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("found_id"), "text_hash", F.concat("data", "terms").alias("spans"))
     found = kept(found, "private")
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    hidden = F.when(F.col("spans").isNotNull(), hide(docs["text"], F.col("spans"))).otherwise(docs["text"])
+    hidden = F.when(found["spans"].isNotNull(), hide(docs["text"], found["spans"])).otherwise(docs["text"])
     return docs.join(found, same, "left").select(*[hidden.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -26,10 +26,15 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of every group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(
-        ["doc_id"]).select(*COLUMNS)
+    """Keeps one document of every group of near-duplicates, the one with the smallest id.
+
+    Rows that repeat an id are one document. Rows without an id are compared with nothing and all stay.
+    """
+    docs = docs.select(*COLUMNS)
+    named = docs.where("doc_id IS NOT NULL")
+    first = near_duplicates.near_duplicates(named).where("doc_id = component_id").select("doc_id")
+    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS).unionByName(
+        docs.where("doc_id IS NULL"))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
