@@ -1,14 +1,18 @@
 """Personal data, and the terms that give it away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by their form. Around each one the corpus shows
-which terms keep it company: a term that is seen with one address, in several different passages, and hardly with
-any other, tells a reader whose data was removed. How much it tells is its pointwise mutual information with the
-address, as a share of the information in the address itself. Terms above a threshold are removed, those somewhat
-below are replaced by a general word.
+E-mail addresses, IP addresses, card and phone numbers are found by their form. The corpus shows which terms keep them
+company: a term that stands in the documents of one address, and hardly in any other, tells a reader whose data was
+removed. How much it tells is its pointwise mutual information with the address, as a share of the information in the
+address itself. Terms above a threshold are removed, those somewhat below are replaced by a general word.
+
+Near copies of a document count as one. How many documents must show a term together with an address follows from how
+unlikely that is by chance: two are enough for a rare name, a common word takes many.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +30,10 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 #: Terms are words of three letters or more that stand so near, in characters.
 TERM, NEAR = r"\p{L}{3,}+", 60
-#: Share of the information from which a term is removed or generalised, and passages that must show it.
-REMOVE_FROM, GENERALISE_FROM, PASSAGES = 0.8, 0.6, 5
+#: Share of the information from which a term is removed or generalised.
+REMOVE_FROM, GENERALISE_FROM = 0.8, 0.6
+#: Texts are near copies if they agree on one of so many samples of so many words each.
+SAMPLES, SAMPLE_WORDS = 16, 5
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "", "vague": "[TERM]"}
 
 
@@ -69,62 +75,95 @@ def personal_data(text: Column) -> Column:
 
 
 def _terms(text: Column, data: Column) -> Column:
-    """Terms on either side of each piece of data, lower-cased, with their places in the whole text."""
+    """Terms near personal data, lower-cased, with their places. Parts of an address are no terms."""
+    ends = F.concat(F.array(F.lit(0)), F.transform(places(text, PATTERNS["email"]), lambda p: p["end"]))
+    gaps = F.arrays_zip(F.split(text, PATTERNS["email"], -1).alias("text"), ends.alias("at"))
+    terms = F.flatten(F.transform(gaps, lambda g: F.transform(places(g["text"], TERM), lambda t: F.struct(
+        F.lower(t["value"]).alias("term"), (t["start"] + g["at"]).alias("start"), (t["end"] + g["at"]).alias("end")))))
+    return F.filter(terms, lambda t: F.exists(data, lambda d: (t["start"] >= d["start"] - NEAR) & (t["end"] <= d["end"] + NEAR)))
+
 
-    def shifted(part: Column, by: Column) -> Column:
-        return F.transform(places(part, TERM), lambda t: F.struct(
-            F.lower(t["value"]).alias("term"), (t["start"] + by).alias("start"), (t["end"] + by).alias("end")))
+def _words(text: Column) -> Column:
+    """Distinct terms of a whole text."""
+    plain = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)), F.lower))
 
-    def around(d: Column) -> Column:
-        first = F.greatest(d["start"] - NEAR, F.lit(0))
-        # A word that the window cuts in two is no term: only what follows its first gap counts.
-        before = F.substring(text, first + 1, d["start"] - first)
-        cut = F.when(first > 0, F.length(F.regexp_extract(before, r"^\S*+", 0))).otherwise(0)
-        after = F.regexp_replace(F.substring(text, d["end"] + 1, F.lit(NEAR)), r"\S++$", "")
-        return F.concat(shifted(F.substring(before, cut + 1, F.lit(NEAR)), first + cut), shifted(after, d["end"]))
 
-    return F.transform(data, lambda d: F.struct(*[d[c].alias(c) for c in ("kind", "start", "end", "value")],
-                                                around(d).alias("terms")))
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``text_hash`` and ``class`` for distinct texts with their ``words``; near copies share a class.
+
+    A sample holds the words whose hashes lie nearest to a fixed number. Each text joins the least text that it shares
+    a sample with, and no chain is followed, so that texts with only a signature in common stay apart.
+    """
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    sample = lambda seed: F.xxhash64(F.lit(seed), F.slice(F.sort_array(F.transform(
+        "hashes", lambda h: h.bitwiseXOR(F.xxhash64(F.lit(seed))))), 1, SAMPLE_WORDS))
+    members = texts.select("text_hash", hashes.alias("hashes")).select(
+        "text_hash", F.explode(F.array(*map(sample, range(SAMPLES)))).alias("sample"))
+    first = members.groupBy("sample").agg(F.min("text_hash").alias("first"))
+    return members.join(first, "sample").groupBy("text_hash").agg(F.min("first").alias("class"))
 
 
-def disclosing_terms(mentions: DataFrame) -> DataFrame:
+def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``share`` for terms that give personal data away.
 
-    ``mentions`` has a row for each ``value`` with an array of ``terms``. Passages with the same terms count once, so
-    copies of a document are no evidence. ``share`` is at most 1: the term is seen with that value alone.
+    ``docs`` has the ``text_hash`` and ``text`` of the whole corpus, ``texts`` one row for each distinct text with
+    personal data: ``text_hash``, ``values``, the ``terms`` that may tell of them, and all its ``words``. ``share`` is at
+    most 1: the term is seen with that value alone.
     """
-    passages = mentions.select("value", F.array_sort(F.array_distinct("terms.term")).alias("terms")).distinct()
-    total = passages.count()
-    by_value = passages.groupBy("value").agg(F.count("*").alias("of_value")).where(F.col("of_value") >= PASSAGES)
-    seen = passages.select("value", F.explode("terms").alias("term"))
-    by_term = seen.groupBy("term").agg(F.count("*").alias("of_term"))
-    together = seen.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= PASSAGES)
+    classes = kept(near_copies(texts), "private")
+    total = docs.select("text_hash").distinct().count()
+    mentions = texts.select("text_hash", F.explode("values").alias("value")).join(classes, "text_hash")
+    repeated = kept(mentions.groupBy("value").agg(F.count_distinct("class").alias("of_value")).where("of_value > 1"), "private")
+    holders = mentions.join(repeated, "value").groupBy("text_hash", "class").agg(F.collect_set("value").alias("values"))
+    pairs = texts.select("text_hash", "terms").join(holders, "text_hash").select(
+        "class", "terms", F.explode("values").alias("value")).select("class", "value", F.explode("terms").alias("term"))
+    together = kept(pairs.distinct().groupBy("value", "term").agg(F.count("*").alias("both")).where("both > 1").join(
+        repeated, "value"), "private")
+
+    seen = docs.select("text_hash", F.explode(_words(F.col("text"))).alias("term"))
+    vocabulary = seen.agg(F.approx_count_distinct("term")).first()[0]
+    tried = math.log2(max(vocabulary * repeated.count(), 1))
+    by_term = seen.join(together.select("term").distinct(), "term", "left_semi").distinct().join(
+        classes, "text_hash", "left").groupBy("term").agg(
+        F.count_distinct(F.coalesce("class", "text_hash")).alias("of_term"))
     information = F.log2(F.lit(float(max(total, 1))) / F.col("of_value"))
     mutual = information - F.log2(F.col("of_term") / F.col("both"))
-    return together.join(by_value, "value").join(by_term, "term").where(information > 0).select(
+    # Bits by which chance alone fails to bring them together so often: the tail of a Poisson distribution.
+    by_chance = F.col("of_value") * F.col("of_term") / F.lit(float(max(total, 1)))
+    support = F.col("both") * mutual - (F.col("both") - by_chance) / math.log(2)
+    return together.join(by_term, "term").where((information > 0) & (mutual > 0) & (support > tried)).select(
         "value", "term", (mutual / information).alias("share")).where(F.col("share") >= GENERALISE_FROM)
 
 
 def find_private(docs: DataFrame) -> DataFrame:
-    """All spans to hide in documents of ``doc_id`` and ``text``, one row per distinct document.
+    """All spans to hide in documents of ``doc_id`` and ``text``, one row per document.
 
     Returns ``doc_id``, ``text_hash``, ``data`` (the personal data) and ``terms`` (what gives it away: kind ``term`` to
     remove, ``vague`` to generalise), both arrays of ``kind``, ``start`` and ``end``. A null text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), personal_data(text).alias("data"))
-    found = kept(found.select("doc_id", "text_hash", _terms(F.col("text"), F.col("data")).alias("data")), "private")
-    mentions = found.where(F.size("data") > 0).select("doc_id", "text_hash", F.explode("data").alias("m")).select(
-        "doc_id", "text_hash", "m.value", "m.terms")
-    telling = kept(disclosing_terms(mentions), "private")
-    near = mentions.select("doc_id", "text_hash", "value", F.explode("terms").alias("t")).select(
-        "doc_id", "text_hash", "value", "t.*")
-    kind = F.when(F.max("share") >= REMOVE_FROM, "term").otherwise("vague")
-    spans = near.join(telling, ["value", "term"]).groupBy("doc_id", "text_hash", "start", "end").agg(kind.alias("kind"))
-    spans = spans.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("terms"))
+    corpus = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
+    found = corpus.withColumn("data", personal_data(F.col("text")))
+    some = F.size("data") > 0
+    found = kept(found.select("doc_id", "text_hash", "data", F.when(some, F.col("text")).alias("text"),
+                              F.when(some, _terms(F.col("text"), F.col("data"))).alias("terms")), "private")
+    texts = found.where(some).select(
+        "text_hash", F.array_distinct("data.value").alias("values"), F.array_distinct("terms.term").alias("terms"),
+        _words(F.col("text")).alias("words")).dropDuplicates(["text_hash"])
+    texts = kept(texts, "private")
+    telling = kept(disclosing_terms(corpus.select("text_hash", "text"), texts), "private")
+    told = texts.select("text_hash", F.explode("values").alias("value")).join(telling, "value").groupBy(
+        "text_hash", "term").agg(F.max("share").alias("share"))
+    told = told.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("told"))
+    span = lambda kind, s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+    share = lambda t: F.element_at("told", t["term"])
+    terms = F.transform(F.filter("terms", lambda t: share(t).isNotNull()), lambda t: span(
+        F.when(share(t) >= REMOVE_FROM, "term").otherwise("vague"), t))
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
-    return found.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", F.transform("data", lambda d: F.struct(
-        *[d[c].alias(c) for c in ("kind", "start", "end")])).alias("data"), F.coalesce("terms", none).alias("terms"))
+    return found.join(told, "text_hash", "left").select(
+        "doc_id", "text_hash", F.transform("data", lambda d: span(d["kind"], d)).alias("data"),
+        F.coalesce(F.array_sort(terms), none).alias("terms"))
 
 
 def hide(text: Column, spans: Column) -> Column:

@@ -180,6 +180,19 @@ def test_private_data_and_telling_terms(spark):
     assert hidden[68] == "[EMAIL][EMAIL] [IP].[IP] 300.1.1.1 card [CARD] [PHONE]" and hidden[69] is None
 
 
+def test_a_signature_gives_its_address_away(spark):
+    # The names and the address are made up.
+    office = "Press Office, Harbor House, Quay Four,"
+    signed = [f"{t} Wendel Quillfeather, {office} wendel@x.example" for t in made_up_texts(12, 30)]
+    copies = [f"{made_up_texts(1, 60, 4)[0]} {i} copied@x.example" for i in range(12)]
+    texts = signed + copies + [f"{t} {office}" for t in made_up_texts(200, 30, seed=6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert all(hidden[i] == t.replace("Wendel Quillfeather,", " ,").replace("wendel@x.example", "[EMAIL]")
+               for i, t in enumerate(signed))
+    assert all(hidden[12 + i] == t.replace("copied@x.example", "[EMAIL]") for i, t in enumerate(copies))
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     changes = spark.createDataFrame(
