@@ -28,8 +28,8 @@ PATTERNS = {
 }
 #: What a text must contain for the search of each kind to be worthwhile.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
-#: Terms are words of three letters or more that stand so near, in characters.
-TERM, NEAR = r"\p{L}{3,}+", 60
+#: Terms are words of three letters or more.
+TERM = r"\p{L}{3,}+"
 #: Share of the information from which a term is removed or generalised.
 REMOVE_FROM, GENERALISE_FROM = 0.8, 0.6
 #: Texts are near copies if they agree on one of so many samples of so many words each.
@@ -74,17 +74,16 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(of_kind, PATTERNS))
 
 
-def _terms(text: Column, data: Column) -> Column:
-    """Terms near personal data, lower-cased, with their places. Parts of an address are no terms."""
+def _terms(text: Column) -> Column:
+    """Terms of a whole text, lower-cased, with their places. Parts of an address are no terms."""
     ends = F.concat(F.array(F.lit(0)), F.transform(places(text, PATTERNS["email"]), lambda p: p["end"]))
     gaps = F.arrays_zip(F.split(text, PATTERNS["email"], -1).alias("text"), ends.alias("at"))
-    terms = F.flatten(F.transform(gaps, lambda g: F.transform(places(g["text"], TERM), lambda t: F.struct(
+    return F.flatten(F.transform(gaps, lambda g: F.transform(places(g["text"], TERM), lambda t: F.struct(
         F.lower(t["value"]).alias("term"), (t["start"] + g["at"]).alias("start"), (t["end"] + g["at"]).alias("end")))))
-    return F.filter(terms, lambda t: F.exists(data, lambda d: (t["start"] >= d["start"] - NEAR) & (t["end"] <= d["end"] + NEAR)))
 
 
 def _words(text: Column) -> Column:
-    """Distinct terms of a whole text."""
+    """Distinct terms of a whole text, without their places."""
     plain = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
     return F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)), F.lower))
 
@@ -108,16 +107,16 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``share`` for terms that give personal data away.
 
     ``docs`` has the ``text_hash`` and ``text`` of the whole corpus, ``texts`` one row for each distinct text with
-    personal data: ``text_hash``, ``values``, the ``terms`` that may tell of them, and all its ``words``. ``share`` is at
-    most 1: the term is seen with that value alone.
+    personal data: ``text_hash``, its ``values`` and all its ``words``. ``share`` is at most 1: the term is seen with that
+    value alone.
     """
     classes = kept(near_copies(texts), "private")
     total = docs.select("text_hash").distinct().count()
     mentions = texts.select("text_hash", F.explode("values").alias("value")).join(classes, "text_hash")
     repeated = kept(mentions.groupBy("value").agg(F.count_distinct("class").alias("of_value")).where("of_value > 1"), "private")
     holders = mentions.join(repeated, "value").groupBy("text_hash", "class").agg(F.collect_set("value").alias("values"))
-    pairs = texts.select("text_hash", "terms").join(holders, "text_hash").select(
-        "class", "terms", F.explode("values").alias("value")).select("class", "value", F.explode("terms").alias("term"))
+    pairs = texts.select("text_hash", "words").join(holders, "text_hash").select(
+        "class", "words", F.explode("values").alias("value")).select("class", "value", F.explode("words").alias("term"))
     together = kept(pairs.distinct().groupBy("value", "term").agg(F.count("*").alias("both")).where("both > 1").join(
         repeated, "value"), "private")
 
@@ -140,30 +139,29 @@ def find_private(docs: DataFrame) -> DataFrame:
     """All spans to hide in documents of ``doc_id`` and ``text``, one row per document.
 
     Returns ``doc_id``, ``text_hash``, ``data`` (the personal data) and ``terms`` (what gives it away: kind ``term`` to
-    remove, ``vague`` to generalise), both arrays of ``kind``, ``start`` and ``end``. A null text counts as empty.
+    remove, ``vague`` to generalise), both arrays of ``kind``, ``start`` and ``end``. A telling term is listed at every
+    place in the documents that hold its value. A null text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     corpus = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
     found = corpus.withColumn("data", personal_data(F.col("text")))
     some = F.size("data") > 0
-    found = kept(found.select("doc_id", "text_hash", "data", F.when(some, F.col("text")).alias("text"),
-                              F.when(some, _terms(F.col("text"), F.col("data"))).alias("terms")), "private")
+    found = kept(found.select("doc_id", "text_hash", "data", F.when(some, F.col("text")).alias("text")), "private")
     texts = found.where(some).select(
-        "text_hash", F.array_distinct("data.value").alias("values"), F.array_distinct("terms.term").alias("terms"),
-        _words(F.col("text")).alias("words")).dropDuplicates(["text_hash"])
-    texts = kept(texts, "private")
+        "text_hash", F.array_distinct("data.value").alias("values"), _words(F.col("text")).alias("words"))
+    texts = kept(texts.dropDuplicates(["text_hash"]), "private")
     telling = kept(disclosing_terms(corpus.select("text_hash", "text"), texts), "private")
     told = texts.select("text_hash", F.explode("values").alias("value")).join(telling, "value").groupBy(
         "text_hash", "term").agg(F.max("share").alias("share"))
     told = told.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("told"))
     span = lambda kind, s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     share = lambda t: F.element_at("told", t["term"])
-    terms = F.transform(F.filter("terms", lambda t: share(t).isNotNull()), lambda t: span(
+    terms = F.transform(F.filter(_terms(F.col("text")), lambda t: share(t).isNotNull()), lambda t: span(
         F.when(share(t) >= REMOVE_FROM, "term").otherwise("vague"), t))
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
     return found.join(told, "text_hash", "left").select(
         "doc_id", "text_hash", F.transform("data", lambda d: span(d["kind"], d)).alias("data"),
-        F.coalesce(F.array_sort(terms), none).alias("terms"))
+        F.coalesce(F.when(F.col("told").isNotNull(), F.array_sort(terms)), none).alias("terms"))
 
 
 def hide(text: Column, spans: Column) -> Column:

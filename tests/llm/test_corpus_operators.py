@@ -193,6 +193,15 @@ def test_a_signature_gives_its_address_away(spark):
     assert all(hidden[12 + i] == t.replace("copied@x.example", "[EMAIL]") for i, t in enumerate(copies))
 
 
+def test_telling_terms_are_hidden_far_from_the_address(spark):
+    # The name and the addresses are made up.
+    texts = [f"Quillfeather {t} ann@x.example {t} quillfeather" for t in made_up_texts(10, 40)]
+    texts += [f"{t} b{i}@x.example" for i, t in enumerate(made_up_texts(200, 40, seed=6))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert all("[EMAIL]" in hidden[i] and "uillfeather" not in hidden[i] for i in range(10))
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     changes = spark.createDataFrame(
