@@ -1,7 +1,8 @@
 """Signatures of licenses, as families of names with their versions.
 
 A signature is a line of words. ``(a|b)`` is a choice, ``[a]`` may be missing, and ``{v}`` stands for the version,
-with or without the word before it. A signature with a version outranks one without.
+with or without the word before it. A signature with a version outranks one without. Names that are too common to count
+alone, such as ``ruby``, count in an SPDX license identifier.
 """
 
 from __future__ import annotations
@@ -64,6 +65,42 @@ FAMILIES = [
     ("all-rights-reserved", "reserved", "all rights reserved", ""),
 ]
 
+#: Short names that are also written in one word with their version, as in ``GPLv3``.
+JOINED = {"gpl", "lgpl", "agpl", "gfdl", "apache", "asl", "mpl", "eupl", "cddl", "cecill"}
+
+#: (label, keyword that must occur, sentence, versions) from license texts and the notices that go with them.
+SENTENCES = [
+    *[(label, "published", f"{name} general public licen[sc]e as published by the free software foundation [either]", versions)
+      for label, name, versions in (("gpl", "gnu", "1 2 3"), ("lgpl", "gnu (lesser|library)", "2 2.1 3"))],
+    ("agpl", "published", "gnu affero general public licen[sc]e as published by the free software foundation [either]", "3"),
+    ("ofl", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software", ""),
+    ("bsl", "hereby", "permission is hereby granted free of charge to any person or organization", ""),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person", ""),
+    ("isc", "permission", "permission to use copy modify and [or] distribute this software for any purpose", ""),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms", ""),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty", ""),
+    ("unlicense", "unencumbered", "this is free and unencumbered software", ""),
+]
+
+#: (label, identifier, versions) of SPDX license identifiers that no name above covers.
+IDENTIFIERS = [
+    ("apache", "apache", "1 1.1 2"), ("epl", "epl", "1 2"), ("cpl", "cpl", "1"), ("afl", "afl", "1.1 1.2 2 2.1 3"),
+    ("osl", "osl", "1 1.1 2 2.1 3"), ("ofl", "ofl", "1 1.1"), ("artistic", "artistic", "1 2"), ("ecl", "ecl", "1 2"),
+    ("lppl", "lppl", "1 1.1 1.2 1.3"), ("psf", "(psf|python)", "2"), ("php", "php", "3 3.01"), ("zpl", "zpl", "1.1 2 2.1"),
+    ("bsl", "bsl", "1"), ("busl", "busl", "1.1"), ("sspl", "sspl", "1"), ("odbl", "odbl", "1"), ("mit", "mit", ""),
+    ("isc", "isc", ""), ("zlib", "zlib", ""), ("x11", "x11", ""), ("ncsa", "ncsa", ""), ("unlicense", "unlicense", ""),
+    ("ms-pl", "ms pl", ""), ("ms-rl", "ms rl", ""), ("postgresql", "postgresql", ""), ("ruby", "ruby", ""), ("0bsd", "0bsd", ""),
+]
+
+def _up_to(times: int, pattern: str) -> str:
+    """The pattern, so many times at most. Only this spelling of a repetition may stand in a lookbehind."""
+    return f"(?:{pattern}{_up_to(times - 1, pattern)})?" if times else ""
+
+
+_PART = r"\d{1,9}:(?:\d{1,3}|\d[a-z]|only|or|later|clause|by|nc|nd|sa|pl|rl|exception) "
+#: What stands before an identifier: the tag, and other identifiers if several are given.
+TAGGED = "(?<=:identifier " + _up_to(6, rf"\d{{1,9}}:[a-z0-9]{{1,12}} {_up_to(5, _PART)}\d{{1,9}}:(?:or|and|with) ") + ")"
+
 #: Terms of Creative Commons licenses: each is written in short and in full, in five versions.
 CREATIVE_COMMONS = {
     "by": "attribution", "by-sa": "attribution share[ ]alike", "by-nd": "attribution no deriv(s|atives)",
@@ -77,9 +114,14 @@ def _word(word: str) -> str:
     return rf"\d+:{word} "
 
 
-def signature(words: str, version: str = "") -> str:
-    """Regular expression for a signature over numbered words such as ``" 0:mit 1:license "``."""
+def signature(words: str, version: str = "", joined: bool = False) -> str:
+    """Regular expression for a signature over numbered words such as ``" 0:mit 1:license "``.
+
+    If ``joined``, the version begins in the last word of the name.
+    """
     out = "(?<= )"
+    if joined:
+        words, _, last = words.rpartition(" ")
     for word in words.replace("share[ ]alike", "SHARE").replace("non[ ]commercial", "NONCOM").split():
         if word == "SHARE":
             out += rf"(?:{_word('share')}{_word('alike')}|{_word('sharealike')})"
@@ -91,19 +133,31 @@ def signature(words: str, version: str = "") -> str:
             out += _word(word.replace("(", "(?:"))
     if version:
         first, *rest = version.split(".")
-        out += f"(?:{_word('licen[sc]e')})?(?:{_word('(?:version|v)')})?" + _word(f"v?{first}")
-        out += "".join(map(_word, rest)) or rf"(?:{_word('0')})?(?!\d+:[1-9] )"
+        if joined:
+            out += _word(f"{last}v?{first}")
+        else:
+            out += f"(?:{_word('licen[sc]e')})?(?:{_word('(?:version|v)')})?" + _word(f"v?{first}")
+        out += "".join(_word(f"{part}[a-c]?") for part in rest) or rf"(?:{_word('0')})?(?!\d+:[1-9] )"
     return out
 
 
 def rules() -> list[dict]:
     """All signatures in order: those with a version first. ``rank`` is 1 for them and 2 for bare names."""
-    families = [*FAMILIES]
+    families = [*FAMILIES, *SENTENCES]
     for terms, name in CREATIVE_COMMONS.items():
         families.append((f"cc-{terms}", "cc", f"cc {terms.replace('-', ' ')}", CREATIVE_COMMONS_VERSIONS))
         families.append((f"cc-{terms}", "commons", f"creative commons {name}", CREATIVE_COMMONS_VERSIONS))
     found = [{"label": f"{label}-{v}", "keyword": f":{keyword} ", "pattern": signature(name, v), "rank": 1}
              for label, keyword, name, versions in families for v in versions.split()]
+    found += [{"label": f"{label}-{v}", "keyword": f":{keyword}", "pattern": signature(name, v, joined=True), "rank": 1}
+              for label, keyword, name, versions in [*FAMILIES, ("apache", "apache", "apache", "1 1.1 2")]
+              if name.split()[-1] in JOINED for v in versions.split()]
+    # The web server has the same name and versions, so the license's needs its full version and no server after it.
+    found.append({"label": "apache-2", "keyword": ":apache ", "rank": 1, "pattern":
+                  f"(?<= ){_word('apache')}{_word('v?2')}{_word('0')}" + r"(?!\d+:(?:\d|https?d? |web |server ))"})
+    found += [{"label": f"{label}-{v}" if v else label, "keyword": ":identifier ", "rank": 1 if v else 2,
+               "pattern": signature(name, v).replace("(?<= )", f"(?<= )(?={_word(name.split()[0])}){TAGGED}", 1)}
+              for label, name, versions in IDENTIFIERS for v in versions.split() or [""]]
     found += [{"label": label, "keyword": f":{keyword} ", "pattern": signature(name), "rank": 2}
               for label, keyword, name, _ in families]
     return found

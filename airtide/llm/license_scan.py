@@ -17,7 +17,7 @@ from airtide.llm.scratch import documents
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 #: Every signature has a word that begins like this.
 MENTION = (r"(?i)(?<![a-z0-9])(?:licen[sc]|unlicense|[al]?gpl|gfdl|mpl|asl|eupl|cddl|cc0?(?![a-z0-9])|commons|wtfpl|cecill"
-           r"|bsd|domain|reserved)")
+           r"|bsd|domain|reserved|apache|hereby|permission|redistribution|warranty|unencumbered)")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII letters, digits and everything beyond ASCII. Listing the other characters one by one lets the regular
 #: expression engine use a table, which is several times faster than ranges.

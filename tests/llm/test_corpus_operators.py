@@ -166,6 +166,21 @@ def test_license_overlaps(spark):
                      3: [("apache-2", 0, 3), ("apache-2", 4, 7)], 4: []}
 
 
+def test_usual_license_notices(spark, tmp_path):
+    notices = {
+        "released as GPLv3": "gpl-3", "LGPLv2.1 or later": "lgpl-2.1", "SPDX-License-Identifier: MIT": "mit",
+        "Apache-2.0": "apache-2", "SPDX-License-Identifier: (GPL-2.0-only OR MIT) AND EPL-2.0": "epl-2,gpl-2,mit",
+        "SPDX-License-Identifier: LPPL-1.3c": "lppl-1.3", "SPDX-License-Identifier: MIT for ruby": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
+        "served by Apache 2.0.52": "", "Apache 2.4": "", "an Apache 2.0 server": "", "with her permission": "",
+    }
+    root = save(spark, tmp_path, [(i, t, "en", "s", None) for i, t in enumerate(notices)])
+    found = {r.doc_id: r.labels for r in license_scan.document_licenses(spark, root).collect()}
+    assert [found[i] for i in range(len(notices))] == [*notices.values()]
+
+
 def test_private_data_and_telling_terms(spark):
     # All addresses and names are made up.
     rng = random.Random(7)
