@@ -103,6 +103,17 @@ def near_copies(texts: DataFrame) -> DataFrame:
     return members.join(first, "sample").groupBy("text_hash").agg(F.min("first").alias("class"))
 
 
+def _telling(counts: DataFrame, total: int, tried: int) -> DataFrame:
+    """Rows of ``counts`` whose term tells enough of the value, and more surely than chance does in so many trials."""
+    information = F.log2(F.lit(float(max(total, 1))) / F.col("of_value"))
+    mutual = information - F.log2(F.col("of_term") / F.col("both"))
+    # Bits by which chance alone fails to bring them together so often: the tail of a Poisson distribution.
+    by_chance = F.col("of_value") * F.col("of_term") / F.lit(float(max(total, 1)))
+    support = F.col("both") * mutual - (F.col("both") - by_chance) / math.log(2)
+    return counts.where((information > 0) & (mutual > 0) & (support > math.log2(max(tried, 1)))).withColumn(
+        "share", mutual / information).where(F.col("share") >= GENERALISE_FROM)
+
+
 def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``share`` for terms that give personal data away.
 
@@ -121,18 +132,15 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
         repeated, "value"), "private")
 
     seen = docs.select("text_hash", F.explode(_words(F.col("text"))).alias("term"))
-    vocabulary = seen.agg(F.approx_count_distinct("term")).first()[0]
-    tried = math.log2(max(vocabulary * repeated.count(), 1))
-    by_term = seen.join(together.select("term").distinct(), "term", "left_semi").distinct().join(
+    tried = seen.agg(F.approx_count_distinct("term")).first()[0] * repeated.count()
+    # A term is at least as frequent in the corpus as in texts with personal data, so what fails there needs no full count.
+    near = texts.select("text_hash", F.explode("words").alias("term")).join(classes, "text_hash").groupBy("term").agg(
+        F.count_distinct("class").alias("of_term"))
+    likely = kept(_telling(together.join(near, "term"), total, tried).select("value", "term", "both", "of_value"), "private")
+    by_term = seen.join(likely.select("term").distinct(), "term", "left_semi").distinct().join(
         classes, "text_hash", "left").groupBy("term").agg(
         F.count_distinct(F.coalesce("class", "text_hash")).alias("of_term"))
-    information = F.log2(F.lit(float(max(total, 1))) / F.col("of_value"))
-    mutual = information - F.log2(F.col("of_term") / F.col("both"))
-    # Bits by which chance alone fails to bring them together so often: the tail of a Poisson distribution.
-    by_chance = F.col("of_value") * F.col("of_term") / F.lit(float(max(total, 1)))
-    support = F.col("both") * mutual - (F.col("both") - by_chance) / math.log(2)
-    return together.join(by_term, "term").where((information > 0) & (mutual > 0) & (support > tried)).select(
-        "value", "term", (mutual / information).alias("share")).where(F.col("share") >= GENERALISE_FROM)
+    return _telling(likely.join(by_term, "term"), total, tried).select("value", "term", "share")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
