@@ -10,18 +10,18 @@ contribute the same amount, so only terms that occur are joined, and the rest is
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtide.llm.scratch import documents, kept
+from airtide.llm.words import word_blocks
 
-#: Bytes of the prefixes that are refined, before complete terms.
-PREFIXES = (4, 8, 16)
+#: Bytes of the prefixes that are refined, before complete terms. They are held in 64 bits, so 8 is the most.
+PREFIXES = (4, 8)
 WHOLE = 0
 #: Documents of its language that a term needs.
 FEWEST_DOCUMENTS = 3
@@ -29,58 +29,103 @@ FEWEST_DOCUMENTS = 3
 UNIT = 1_000_000_000
 #: Most telling terms that are listed for each source.
 TOP_TERMS = 200
-#: Entries that a task counts before it hands them on.
-HELD = 300_000
-#: ASCII letters and all characters beyond ASCII, in UTF-8.
-_TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
+#: Texts that are counted together, and rows of sums that a task holds before it adds them up.
+TOGETHER, HELD = 2000, 500_000
+#: Bytes of terms: ASCII letters and all characters beyond ASCII.
+LETTERS = np.array([c > 127 or chr(c).isalpha() for c in range(256)])
+_KEYS = ["lang", "source", "width", "part"]
+
+
+def _gathered(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The bytes of each span, as an array of binary values."""
+    size = end - start
+    edges = np.concatenate([[0], np.cumsum(size)])
+    values = data[np.repeat(start - edges[:-1], size) + np.arange(edges[-1])]
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(values)])
+
+
+def _sums(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> Iterator[pa.Table]:
+    """Sums over a few texts, as ``count_parts`` describes them."""
+    blocks = list(word_blocks(texts, fold_case=True, of=LETTERS))
+    if not sum(len(w.code) for w in blocks):
+        return
+    data = np.concatenate([w.data for w in blocks])
+    offsets = np.cumsum([0, *[len(w.data) for w in blocks]])
+    row = np.concatenate([w.row + w.first for w in blocks])
+    _, example, term = np.unique(np.concatenate([w.code for w in blocks]), return_index=True, return_inverse=True)
+    start, end = (np.concatenate([getattr(w, x) + at for w, at in zip(blocks, offsets)])[example] for x in ("start", "end"))
+
+    # Each text counts once for each of its terms and prefixes.
+    seen, uses = np.unique(row * len(example) + term, return_counts=True)
+    row, term = np.divmod(seen, len(example))
+    langs, sources = langs.dictionary_encode(), sources.dictionary_encode()
+    lang, source = (x.indices.to_numpy()[row].astype(np.int64) for x in (langs, sources))
+    group, at, which = np.unique((lang * len(sources.dictionary) + source) * len(example) + term,
+                                 return_index=True, return_inverse=True)
+    terms = term[at]
+    yield pa.table([langs.dictionary.take(pa.array(lang[at])), sources.dictionary.take(pa.array(source[at])),
+                    pa.array(np.full(len(group), WHOLE, np.int32)), _gathered(data, start[terms], end[terms]),
+                    pa.array(np.bincount(which)), pa.array(np.bincount(which, uses).astype(np.int64))], names=[*_KEYS, "docs", "n"])
+    for width in PREFIXES:
+        prefix = np.zeros(len(example), np.uint64)
+        for k in range(width):
+            inside = start + k < end
+            prefix[inside] |= data[start[inside] + k].astype(np.uint64) << np.uint64(8 * k)
+        prefixes, shortest, of_term = np.unique(prefix, return_index=True, return_inverse=True)
+        found = np.unique(row * len(prefixes) + of_term[term])
+        there = langs.indices.to_numpy()[found // len(prefixes)].astype(np.int64)
+        group, docs = np.unique(there * len(prefixes) + found % len(prefixes), return_counts=True)
+        there, prefix = np.divmod(group, len(prefixes))
+        first = start[shortest[prefix]]
+        yield pa.table([langs.dictionary.take(pa.array(there)), pa.nulls(len(group), pa.string()),
+                        pa.array(np.full(len(group), width, np.int32)),
+                        _gathered(data, first, np.minimum(first + width, end[shortest[prefix]])),
+                        pa.array(docs), pa.array(np.zeros(len(group), np.int64))], names=[*_KEYS, "docs", "n"])
 
 
 def count_parts(docs: DataFrame) -> DataFrame:
     """Sums of each task over ``text``, ``lang`` and ``source``, with A-Z lowered.
 
-    Returns ``lang``, ``source``, ``width``, ``part`` and ``n``. With a source, n is how often it uses the complete term
-    ``part``; without one, in how many documents of the language a term begins with ``part``, of ``width`` bytes, or is
-    equal to it if the width is WHOLE.
+    Returns ``lang``, ``source``, ``width``, ``part``, ``docs`` and ``n``. Rows of width WHOLE tell in how many documents of a
+    source the complete term ``part`` stands, and how often. Other rows have no source: they tell in how many documents
+    of the language a term begins with ``part``, of ``width`` bytes at most.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple, Counter] = defaultdict(Counter)
-
-        def sums() -> Iterator[pa.RecordBatch]:
-            for (lang, source, width), parts in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(parts), pa.string()), pa.array([source] * len(parts), pa.string()),
-                     pa.array([width] * len(parts), pa.int32()), pa.array(parts.keys(), pa.binary()),
-                     pa.array(parts.values(), pa.int64())], names=["lang", "source", "width", "part", "n"])
-            found.clear()
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(tables).group_by(_KEYS).aggregate([("docs", "sum"), ("n", "sum")])
+        return total.rename_columns([*_KEYS, "docs", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in batches:
-            texts = batch["text"].cast(pa.binary())
-            for text, lang, source in zip(texts, batch["lang"].to_pylist(), batch["source"].to_pylist()):
-                terms = _TERM.findall(text.as_py().lower())
-                found[lang, source, WHOLE].update(terms)
-                terms = set(terms)
-                found[lang, None, WHOLE].update(terms)
-                for width in PREFIXES:
-                    found[lang, None, width].update({t[:width] for t in terms})
-            if sum(map(len, found.values())) > HELD:
-                yield from sums()
-        yield from sums()
+            for at in range(0, len(batch), TOGETHER):
+                held += _sums(*(batch[c].slice(at, TOGETHER) for c in ("text", "lang", "source")))
+                if sum(map(len, held)) > HELD:
+                    held = [merged(held)]
+                    if len(held[0]) > HELD // 2:
+                        yield from held.pop().to_batches(100_000)
+        if held:
+            yield from merged(held).to_batches(100_000)
 
-    return docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, width int, part binary, n long")
+    return docs.select("text", "lang", "source").mapInArrow(
+        count, "lang string, source string, width int, part binary, docs long, n long")
 
 
 def frequent_terms(parts: DataFrame, fewest: int = FEWEST_DOCUMENTS) -> DataFrame:
-    """``lang`` and ``part`` of the complete terms that stand in at least so many documents of the language."""
+    """``lang``, ``source``, ``part`` and ``n`` of the terms that stand in at least so many documents of the language."""
     alive, before = None, 0
     for width in (*PREFIXES, WHOLE):
-        level = parts.where(F.col("source").isNull() & (F.col("width") == width))
+        level = parts.where(F.col("width") == width)
         if alive is not None:
             shorter = alive.select("lang", F.col("part").alias("prefix"))
             level = level.withColumn("prefix", F.substring("part", 1, before)).join(shorter, ["lang", "prefix"], "left_semi")
-        alive = level.groupBy("lang", "part").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest).select("lang", "part")
-        before = width
-    return alive
+        if width != WHOLE:
+            alive = level.groupBy("lang", "part").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= fewest)
+            before = width
+    # All sources of a term meet in one place, so that one shuffle serves both sums.
+    uses = level.repartition("lang", "part").groupBy("lang", "part", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    everywhere = F.sum("docs").over(Window.partitionBy("lang", "part"))
+    return uses.withColumn("docs", everywhere).where(F.col("docs") >= fewest).select("lang", "source", "part", "n")
 
 
 def _share(n: Column) -> Column:
@@ -136,11 +181,10 @@ def source_divergence(docs: DataFrame, fewest: int = FEWEST_DOCUMENTS, top: int
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     parts = kept(count_parts(docs), "terms")
-    terms = kept(frequent_terms(parts, fewest), "terms")
-    uses = kept(parts.where(F.col("source").isNotNull()).join(terms, ["lang", "part"], "left_semi").groupBy(
-        "lang", "source", "part").agg(F.sum("n").alias("n")), "terms")
+    uses = kept(frequent_terms(parts, fewest), "terms")
 
-    kept_terms = terms.groupBy("lang").agg(F.count("*").alias("terms"))
+    everywhere = uses.groupBy("lang", "part").agg(F.sum("n").alias("n"))
+    kept_terms = everywhere.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(
         kept_terms, "lang", "left").fillna(0, ["total", "terms"])
@@ -148,7 +192,7 @@ def source_divergence(docs: DataFrame, fewest: int = FEWEST_DOCUMENTS, top: int
     shares = uses.join(groups, ["lang", "source"]).select("lang", "source", "part", _share(F.col("n")).alias("share"), "unused")
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
-    usual = uses.groupBy("lang", "part").agg(F.sum("n").alias("n")).join(whole, "lang").select(
+    usual = everywhere.join(whole, "lang").select(
         "lang", "part", _share(F.col("n")).alias("usual"))
     telling = shares.join(usual, ["lang", "part"]).where("share > usual").select(
         "lang", "source", F.col("part").cast("string").alias("item"), _excess(F.col("share"), F.col("usual")).alias("value"))

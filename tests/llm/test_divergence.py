@@ -58,6 +58,7 @@ def test_counts_survive_being_handed_on_early(spark, monkeypatch):
     rows = [("one two three", "en", s, 1, "x") for s in "aabbb"]
     docs = spark.createDataFrame(rows, SCHEMA)
     monkeypatch.setattr(divergence, "HELD", 1)
+    monkeypatch.setattr(divergence, "TOGETHER", 1)
     assert {tuple(r) for r in divergence.source_divergence(docs).collect()} == expected(rows)
 
 
