@@ -18,9 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airtide.llm.scratch import documents
 
@@ -29,11 +31,26 @@ WORD_END = "</w>"
 #: Words beyond this many bytes are merged with a heap, whose time doesn't grow with the square of their length.
 SHORT = 200
 #: Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Texts whose new words are encoded together.
 TOGETHER = 500
 _NO_RANK = np.iinfo(np.int32).max
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Code points that vocabularies of this kind, which follow Unicode 16, take for symbols; later tables have letters there.
+LATER = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F "
+    "12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 "
+    "18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF "
+    "1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E "
+    "2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_later = "".join("-".join(f"\\U{int(x, 16):08X}" for x in part.split("-")) for part in LATER.split())
+_WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{_later}]]+|[\p{{N}}--[{_later}]]"
+                       rf"|[[^\p{{White_Space}}\p{{L}}\p{{N}}]||[{_later}]]+", regex.V1)
+#: Capital letters that Python's own tables don't lower yet.
+CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+            0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+_CAPITALS = re.compile(f"[{''.join(map(chr, CAPITALS))}]")
 #: The same words by the faster standard module, whose classes agree on texts without the characters below.
 _LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 _BEYOND_LATIN = re.compile("[\x1c-\x1f\x85\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
@@ -164,6 +181,8 @@ def split_words(v: Vocabulary, text: str) -> list[str]:
         else:
             # Each letter is lowered by itself: a sigma that ends a word stays a plain one.
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+            if _CAPITALS.search(piece):
+                piece = piece.translate(CAPITALS)
             words += (_WORDS if _BEYOND_LATIN.search(piece) else _LATIN_WORDS).findall(piece)
     return words
 
@@ -180,8 +199,8 @@ class Encoder:
         self.number = {text: i for i, text in enumerate(special)}
         self.count, self.ids = np.ones(len(special), np.int64), np.array([*special.values()], "<u4")
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text, as little-endian 32-bit integers."""
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after the other, as little-endian 32-bit integers, and where each text ends."""
         if len(self.number) > REMEMBERED:
             self._forget()
         split = [split_words(self.vocabulary, t) for t in texts]
@@ -195,8 +214,12 @@ class Encoder:
         count, start = self.count[number], (np.cumsum(self.count) - self.count)[number]
         end = np.cumsum(count)
         out = self.ids[np.repeat(start - end + count, count) + np.arange(count.sum())]
-        text_ends = np.concatenate([[0], end])[np.cumsum([len(w) for w in split])]
-        return np.split(out, text_ends[:-1])
+        return out, np.concatenate([[0], end])[np.cumsum([len(w) for w in split], dtype=np.int64)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        ids, ends = self.encode_flat(texts)
+        return np.split(ids, ends[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts, joined by spaces, as this kind of vocabulary defines it."""
@@ -228,16 +251,32 @@ def encode_ids(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids of a text as an array; null counts as empty."""
     encoder: list[Encoder] = []
 
+    def some_ids(texts: pa.Array) -> pa.Array:
+        ids, ends = encoder[0].encode_flat([t or "" for t in texts.to_pylist()])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.view(np.int32)))
+
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         if not encoder:
             encoder.append(Encoder(vocabulary))
-        return pa.array([x.astype(np.int32) for at in range(0, len(texts), TOGETHER) for x in encoder[0].encode(
-            [t or "" for t in texts.slice(at, TOGETHER).to_pylist()])], pa.list_(pa.int32()))
+        return pa.concat_arrays([some_ids(texts.slice(at, TOGETHER)) for at in range(0, max(len(texts), 1), TOGETHER)])
 
     return ids(text)
 
 
+def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The text of an array of token ids; null for a null array."""
+    tokens = pa.array(vocabulary.tokens, pa.string())
+
+    @F.arrow_udf(StringType())
+    def texts(ids: pa.Array) -> pa.Array:
+        words = pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(
+            pc.fill_null(pc.list_value_length(ids), 0))]), tokens.take(ids.flatten()))
+        return pc.if_else(ids.is_valid(), pc.binary_join(words, " "), None)
+
+    return texts(ids)
+
+
 def document_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Token count and digests of every document; the vocabulary lies in ``folder`` or in TOKENIZER_DIR."""
     vocabulary = read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))

@@ -21,7 +21,9 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 #: About so many example texts are taken per language.
 EXAMPLES_PER_LANGUAGE = 2000
-_BLOCK_CHARS = 1 << 17
+_BLOCK_CHARS, _BLOCK_PIECES = 1 << 17, 512
+#: Texts whose vectors are held at a time.
+TOGETHER = 512
 
 
 class _Letters:
@@ -60,7 +62,7 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
             rows.append(row)
             pieces.append(piece)
             size += len(piece) + 2
-            if size >= _BLOCK_CHARS:
+            if size >= _BLOCK_CHARS or len(pieces) == _BLOCK_PIECES:
                 yield rows, pieces
                 rows, pieces, size = [], [], 0
     if pieces:
@@ -106,11 +108,12 @@ def learn_prototypes(examples: DataFrame, per_language: int = EXAMPLES_PER_LANGU
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            vectors = text_vectors(batch["text"])
-            length = np.linalg.norm(vectors, axis=1, keepdims=True)
-            units = np.rint(vectors / np.where(length > 0, length, 1) * 1e6).astype(np.int64)
-            for lang, unit in zip(batch["lang"].to_pylist(), units):
-                total[lang] = total.get(lang, 0) + unit
+            for at in range(0, len(batch), TOGETHER):
+                vectors = text_vectors(batch["text"].slice(at, TOGETHER))
+                length = np.linalg.norm(vectors, axis=1, keepdims=True)
+                units = np.rint(vectors / np.where(length > 0, length, 1) * 1e6).astype(np.int64)
+                for lang, unit in zip(batch["lang"].slice(at, TOGETHER).to_pylist(), units):
+                    total[lang] = total.get(lang, 0) + unit
         for lang, vector in total.items():
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * DIMENSIONS, pa.string()),
                                               "place": pa.array(range(DIMENSIONS), pa.int32()),
@@ -136,13 +139,14 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf("struct<lang string, score double>")
     def closest(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        if len(profiles):
-            vectors = text_vectors(texts)
+        for at in range(0, len(texts) if len(profiles) else 0, TOGETHER):
+            vectors = text_vectors(texts.slice(at, TOGETHER))
             length = np.linalg.norm(vectors, axis=1)
-            some = length > 0
-            cosine = (vectors[some] @ profiles.T) / length[some, None]
-            best[some] = cosine.argmax(1)
-            score[some] = np.clip(cosine.max(1), 0, 1) if some.any() else 0
+            some = np.flatnonzero(length)
+            if len(some):
+                cosine = (vectors[some] @ profiles.T) / length[some, None]
+                best[at + some] = cosine.argmax(1)
+                score[at + some] = np.clip(cosine.max(1), 0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()).take(pa.array(best)), pa.array(score)],
                                           names=["lang", "score"])
 

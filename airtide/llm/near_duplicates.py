@@ -13,6 +13,8 @@ compared all with all, not even thousands of loosely similar copies of one templ
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,8 @@ from airtide.llm.words import mix, windows, word_blocks
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
+#: Texts whose shingles are held at a time.
+TOGETHER = 1000
 #: Base of the register scale and rate of the exponential hashes.
 STEP, RATE = 1.001, 20.0
 #: Pairs are confirmed if their estimate is no more than five standard errors below the threshold.
@@ -56,6 +60,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch in parts of TOGETHER texts; one empty part if there is none."""
+    return (texts.slice(at, TOGETHER) for at in range(0, max(len(texts), 1), TOGETHER))
+
+
 def registers(shingles: np.ndarray) -> np.ndarray:
     """SetSketch registers of a set of hashes that isn't empty."""
     least = np.full(REGISTERS, np.iinfo(np.uint64).max)
@@ -68,8 +77,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 def sketch(text: Column, width: int) -> Column:
     """Struct of the set's size, two order-free checksums that identify it, its registers and band hashes."""
 
-    @F.arrow_udf("struct<n long, high long, low long, registers binary, bands array<long>>")
-    def sketches(texts: pa.Array) -> pa.Array:
+    def some_sketches(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
         filled = [registers(s) if len(s) else None for s in sets]
         bands = np.zeros((len(sets), BANDS), np.uint64)
@@ -88,6 +96,10 @@ def sketch(text: Column, width: int) -> Column:
              pa.array([None if r is None else r.tobytes() for r in filled], pa.binary()), lists],
             names=["n", "high", "low", "registers", "bands"])
 
+    @F.arrow_udf("struct<n long, high long, low long, registers binary, bands array<long>>")
+    def sketches(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*map(some_sketches, _parts(texts))])
+
     return sketches(text)
 
 
@@ -122,7 +134,8 @@ def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def members(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view(np.int64) for s in shingle_sets(texts, width)], pa.list_(pa.int64()))
+        return pa.concat_arrays([pa.array([s.view(np.int64) for s in shingle_sets(part, width)], pa.list_(pa.int64()))
+                                 for part in _parts(texts)])
 
     chosen = docs.select("doc_id", "text").join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
     return kept(chosen.select(F.col("doc_id").alias("id"), members("text").alias("members")), "sets")

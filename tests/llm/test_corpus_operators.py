@@ -156,6 +156,30 @@ def test_tokens_equal_the_tokenizers_library():
         assert ids.tolist() == want and encoder.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_like_the_library_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    library, encoder = Tokenizer.from_file(path), bpe.Encoder(bpe.read_vocabulary(path))
+    # Between letters and between digits, so that it shows whether a character counts as one of them.
+    texts = [f"a{c}b 1{c}1" for c in map(chr, [*range(0xD800), *range(0xE000, 0x110000)])]
+    for at in range(0, len(texts), 20_000):
+        part = texts[at:at + 20_000]
+        want = [x.ids for x in library.encode_batch_fast(part, add_special_tokens=False)]
+        assert [x.tolist() for x in encoder.encode(part)] == want
+
+
+def test_token_ids_become_text_again(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    vocabulary = bpe.read_vocabulary(path)
+    encoder = bpe.Encoder(vocabulary)
+    texts = ["Hello WORLD's 123", "", None, "日本 é", "word " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    docs = docs.select("i", bpe.encode_ids(F.col("text"), vocabulary).alias("ids")).unionAll(spark.range(1).selectExpr("9", "null"))
+    found = {r.i: r.text for r in docs.select("i", bpe.decode_ids(F.col("ids"), vocabulary).alias("text")).collect()}
+    assert found == {i: encoder.decode(encoder.encode([t or ""])[0]) for i, t in enumerate(texts)} | {9: None}
+
+
 def test_license_overlaps(spark):
     texts = ["GNU GPL, version 3 or later", "the GPL", "CC BY-NC 4.0", "Apache License 2.0; Apache License 2.0", "apple"]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")

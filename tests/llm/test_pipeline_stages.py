@@ -34,6 +34,12 @@ def test_stage_takes_odd_documents(spark, tmp_path, name, stage):
     assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
 
 
+def test_documents_stay_if_no_language_is_known(spark, tmp_path):
+    docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    rows = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == {None, 0, 1, 2, 3, 8, 9} and all(r.lang is None for r in rows)
+
+
 def test_whole_pipeline(spark, tmp_path):
     # The address is made up for the test.
     rows = odd_documents() + [(20, made_up_texts(1, seed=9)[0] + " write to ann@mail.example", "en", "web", 1)]
