@@ -18,9 +18,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a language, those with no letter in them, and corrects ``lang`` for the others."""
+    """Drops documents without a language, those with no letter in them, and corrects ``lang`` for the others.
+
+    If no document names its language, nothing can be learned, and ``lang`` stays null.
+    """
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     prototypes = language_id.learn_prototypes(docs.select("text", "lang", key.alias("key")))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = docs.withColumn("lang", language_id.identify(F.col("text"), prototypes)["lang"])
     return found.where(F.col("lang") != language_id.UNDETERMINED).select(*COLUMNS)
 
@@ -51,7 +56,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, with the vocabulary in TOKENIZER_DIR."""
+    """Token ids of every document, with the vocabulary in TOKENIZER_DIR; ``bpe.decode_ids`` turns them into text again."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
     ids = bpe.encode_ids(F.col("text"), vocabulary)
     return docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
