@@ -35,10 +35,9 @@ from airtide.schemas import (
     WEATHER_CITY_MAX_LENGTH,
     WEATHER_PAYLOAD,
 )
-from airtide.sources.payloads import distinct_fetches, is_json_object, ends_as_object, parse_body
+from airtide.sources.payloads import distinct_fetches, json_text, parse_body
 
 REASONS = "reasons"
-QUOTED_TIME = r'"time"\s*:\s*\{[^{}]*"s"\s*:\s*"'
 
 # Output column of each forecast array, in reply order.
 _MEASURES = {
@@ -50,7 +49,7 @@ _MEASURES = {
 
 
 def _good_replies(feed: DataFrame) -> DataFrame:
-    return feed.where((F.col("http_status") == 200) & ends_as_object("body"))
+    return feed.where(F.col("http_status") == 200)
 
 
 def flatten_hourly(feed: DataFrame, distinct: bool = True, with_city_name: bool = False,
@@ -175,15 +174,14 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
     """
     p = F.col("p")
     parsed = _good_replies(feed).select(
-        "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p"),
-        # The declared type turns a number into text, so only the reply itself tells them apart.
-        F.col("body").rlike(QUOTED_TIME).alias("quoted_time"))
-    usable = (p["status"] == "ok") & p["data"]["time"]["s"].isNotNull() & F.col("quoted_time")
+        "fetch_id", normalize_slug("city").alias("city_name"), parse_body("body", AQI_PAYLOAD).alias("p"))
+    time = json_text(p["data"]["time"]["s"])
+    usable = (p["status"] == "ok") & time.isNotNull()
     station = F.coalesce(p["data"]["city"]["name"], F.col("city_name"))
     # Everything read from the reply travels inside the generated rows, so no later
     # filter can be pushed below the generator and make Spark parse the body twice.
     readings = F.when(usable, F.array(*[
-        F.struct(p["data"]["time"]["s"].alias("timestamp"), F.lit(k.upper()).alias("pollutant_type"),
+        F.struct(time.alias("timestamp"), F.lit(k.upper()).alias("pollutant_type"),
                  p["data"]["iaqi"][k]["v"].alias("v"), station.alias("station_name"))
         for k in keys]))
     rows = (
@@ -260,7 +258,7 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
         first = (
             F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
             .when(body.isNull() | (body == ""), F.lit("no_body"))
-            .when(~is_json_object(body, F.col("p")), F.lit("malformed_body"))
+            .when(F.col("p").isNull(), F.lit("malformed_body"))
         )
         return parsed, first, F.col("p")
 
@@ -270,12 +268,12 @@ def payload_rejects(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame:
                        reason.when(missing, F.lit("missing_array")).alias("reason"))
 
     a, reason, p = common(aqi_feed, AQI_PAYLOAD)
-    iaqi = p["data"]["iaqi"]
+    iaqi, time = p["data"]["iaqi"], p["data"]["time"]["s"]
     no_readings = ~reduce(lambda x, y: x | y, [iaqi[k]["v"].isNotNull() for k in POLLUTANT_KEYS])
     aqi = a.select(
         F.lit("aqi_feed").alias("feed"), "fetch_id", "city", "http_status",
         reason.when(p["status"].isNull() | (p["status"] != "ok"), F.lit("error_status"))
-        .when(p["data"]["time"]["s"].isNull(), F.lit("missing_time"))
+        .when(time.isNull() | F.is_variant_null(time), F.lit("missing_time"))
         .when(F.coalesce(no_readings, F.lit(True)), F.lit("no_readings"))
         .alias("reason"),
     )
@@ -301,7 +299,7 @@ def api_failure_rates(weather_feed: DataFrame, aqi_feed: DataFrame) -> DataFrame
     def rates(feed: DataFrame, name: str, schema, check_status: bool) -> DataFrame:
         parsed = feed.withColumn("p", parse_body("body", schema))
         failed = (F.col("http_status").isNull() | (F.col("http_status") != 200)
-                  | ~is_json_object("body", F.col("p")))
+                  | F.col("p").isNull())
         if check_status:
             failed = failed | F.col("p")["status"].isNull() | (F.col("p")["status"] != "ok")
         outcomes = distinct_fetches(parsed.select(

@@ -52,7 +52,8 @@ AQI_PAYLOAD = T.StructType([
         T.StructField("idx", _L, True),
         T.StructField("city", _struct(("name", _S), ("geo", T.ArrayType(_S))), True),
         T.StructField("iaqi", T.StructType([T.StructField(k, _READING, True) for k in POLLUTANT_KEYS]), True),
-        T.StructField("time", _struct(("s", _S)), True),
+        # A declared text would also take a number, so this field keeps the type it has in the reply.
+        T.StructField("time", _struct(("s", T.VariantType())), True),
     ]), True),
 ])
 

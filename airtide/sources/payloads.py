@@ -11,39 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_unreadable"
+#: A text is followed by this object in an array. Only one whole object gives an array of two, not a cut one, nor two
+#: in a row, nor one with other text after it.
+_FOLLOWED = "array<struct<status: string>>"
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+def is_json_object(body) -> Column:
+    """True when the text is one JSON object and nothing else; false for NULL."""
+    body = F.col(body) if isinstance(body, str) else body
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), _FOLLOWED)
+    return F.coalesce(F.size(both) == 2, F.lit(False))
 
 
 def parse_body(body, schema: T.StructType) -> Column:
     """Parse reply text under ``schema`` (all fields nullable).
 
-    Text that does not parse, or parses to something else than the schema
-    describes, keeps its raw text in the ``_unreadable`` field.
+    NULL unless the text is a JSON object. A field that holds something else
+    than the schema describes is NULL.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-
-
-def ends_as_object(body) -> Column:
-    """True when the text ends with a closing brace; a parser alone accepts an object with other text after it."""
-    return (F.col(body) if isinstance(body, str) else body).rlike(r"\}\s*\z")
+    return F.when(is_json_object(body), F.from_json(body, schema))
 
 
-def is_json_object(body, parsed: Column) -> Column:
-    """True when the body text is a JSON object.
-
-    Bodies that parsed cleanly are objects; only the rare flagged ones are
-    looked at a second time, to tell an object with an odd field type from
-    an array, a scalar, HTML or a truncated reply.
-    """
-    body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(ends_as_object(body), F.lit(False)) & (
-        (parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()) | F.json_object_keys(body).isNotNull()
-    )
+def json_text(value: Column) -> Column:
+    """The text of a field declared as ``variant``; NULL when the reply holds no JSON string there."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def read_payloads(feed: DataFrame, schema: T.StructType, body: str = "body", alias: str = "payload") -> DataFrame:

@@ -77,18 +77,24 @@ PARSES = {"flatten_weather_payloads": 1, "clean_weather_readings": 1, "flatten_p
           "station_distance_from_city": 1, "feed_hour_coverage": 1}
 
 
+def parses(text: str) -> tuple[int, int]:
+    """How often a plan reads replies, and how often it tests whether they are whole objects."""
+    tests = text.count("from_json(ArrayType(")
+    return text.count("from_json(") - tests, tests
+
+
 @pytest.mark.parametrize("name", sorted(PARSES))
 def test_each_reply_is_parsed_once(spark, name):
     # A filter on a parsed field pushed below the parse would evaluate from_json a second time.
     text = plan_text(getattr(feeds, name)(spark, scale_dir("sf0.01")), "simple")
-    assert text.count("from_json(") == PARSES[name]
+    assert parses(text) == (PARSES[name], PARSES[name])
 
 
 def test_payload_rejects_parses_once(spark):
     from airtide.operators import ingest
     w = spark.read.parquet(f"{scale_dir('sf0.01')}/weather_feed.parquet")
     a = spark.read.parquet(f"{scale_dir('sf0.01')}/aqi_feed.parquet")
-    assert plan_text(ingest.payload_rejects(w, a), "simple").count("from_json(") == 2
+    assert parses(plan_text(ingest.payload_rejects(w, a), "simple")) == (2, 2)
 
 
 def test_ordered_checks_window_per_bucket(spark):
