@@ -203,9 +203,8 @@ def flatten_pollutants(feed: DataFrame, distinct: bool = True, keys=POLLUTANT_KE
 AIR_QUALITY_READING_COLUMNS = ("fetch_id", "timestamp", "city", "location", "parameter", "value", "unit")
 
 
-def clean_air_quality(flat: DataFrame) -> DataFrame:
-    """Typed readings: strict time pattern, trimmed names, finite non-negative values (not rounded)."""
-    value = F.col("value")
+def typed_air_quality(flat: DataFrame) -> DataFrame:
+    """Typed readings: strict time pattern, trimmed names, values as read. Not all of them are usable."""
     return flat.select(
         "fetch_id",
         parse_aqi_time("timestamp").alias("timestamp"),
@@ -214,7 +213,16 @@ def clean_air_quality(flat: DataFrame) -> DataFrame:
         F.upper(trim_whitespace("pollutant_type")).alias("parameter"),
         "value",
         "unit",
-    ).where(F.col("timestamp").isNotNull() & value.isNotNull() & ~F.isnan(value) & (value >= 0))
+    )
+
+
+#: Typed air-quality readings that are kept: a valid time and a finite value of 0 or more.
+USABLE_AIR_QUALITY = "timestamp IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND value >= 0"
+
+
+def clean_air_quality(flat: DataFrame) -> DataFrame:
+    """Typed readings with a valid time and a finite value of 0 or more (not rounded)."""
+    return typed_air_quality(flat).where(USABLE_AIR_QUALITY)
 
 
 def air_quality_reasons(city: Column, location: Column, parameter: Column, unit: Column) -> Column:
