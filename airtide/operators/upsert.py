@@ -9,10 +9,13 @@ Parquet has no ``MERGE``. The upsert therefore:
 4. writes the merged days to a scratch folder in the shared checkpoint
    area, which cuts the lineage and keeps the read of the table apart from
    its overwrite;
-5. gives new keys dense ids above the table's id high-water mark, bucketed
-   by a hash of the key so no single task numbers all new rows; the mark is
-   raised before the rows are written, so ids are never handed out twice;
-6. overwrites just those day partitions (dynamic partition overwrite); the
+5. gives new keys dense ids above the table's id high-water mark, in ranges
+   by a hash of the key, as many as the new rows need, so no task numbers more
+   than its share; the mark is raised before the rows are written, so ids are
+   never handed out twice;
+6. leaves a mark for each touched day, from which ``days_to_publish`` tells what
+   has to be built anew from the table, also after an interrupted run;
+7. overwrites just those day partitions (dynamic partition overwrite); the
    files of every other day stay as they are.
 
 Each stored row keeps the version of the reading that last wrote it in a
@@ -41,6 +44,8 @@ from airtide.sources.tables import fresh_dir, remove_own_dir
 DAY = "day"
 VERSION = "_version"
 NEW = "_new"
+#: New rows that one task numbers.
+ROWS_PER_RANGE = 500_000
 #: Empty file in a table's folder that says its creation has ended.
 CREATED = "_created"
 
@@ -85,13 +90,13 @@ AIR_QUALITY_TABLE = RawTable(
 )
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
+def file_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is there or not, never half written."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
@@ -107,7 +112,7 @@ def raw_view(spark: SparkSession, path: str, layout: RawTable) -> DataFrame:
     return read_raw(spark, path, layout).select(*layout.columns)
 
 
-def _write_days(df: DataFrame, path: str) -> None:
+def write_days(df: DataFrame, path: str) -> None:
     """Overwrite the day partitions present in ``df``.
 
     The rebalance hint lets adaptive execution size the write tasks by day:
@@ -126,15 +131,15 @@ def create_raw_table(spark: SparkSession, path: str, layout: RawTable, adopt: Da
     table counts as existing once its creation has ended: what a killed one
     left behind is written again, day by day.
     """
-    if any(_hadoop_exists(spark, f"{path}/{mark}") for mark in (CREATED, "_SUCCESS")):
+    if any(file_exists(spark, f"{path}/{mark}") for mark in (CREATED, "_SUCCESS")):
         return False
     rows = adopt if adopt is not None else spark.createDataFrame([], layout.schema)
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields])
     stored = rows.withColumn(VERSION, F.lit(None).cast(layout.version_type)).withColumn(
         DAY, F.col(layout.time_col).cast("date")
     )
-    _write_days(stored, path)
-    _touch(spark, f"{path}/{CREATED}")
+    write_days(stored, path)
+    touch(spark, f"{path}/{CREATED}")
     return True
 
 
@@ -220,7 +225,35 @@ def _read_high_water(spark: SparkSession, path: str, layout: RawTable) -> int:
 
 
 def _write_high_water(spark: SparkSession, path: str, value: int) -> None:
-    _touch(spark, f"{path}/{HIGH_WATER}/{value}")
+    touch(spark, f"{path}/{HIGH_WATER}/{value}")
+
+
+TOUCHED, PUBLISHED = "_touched", "_published"
+
+
+def _marks(spark: SparkSession, path: str, kind: str) -> list[str]:
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [f.getPath().getName() for f in found]
+
+
+def _mark_days(spark: SparkSession, path: str, days: list[dt.date]) -> None:
+    """Leave one empty file per touched day, named by the load's number and the day."""
+    load = 1 + max((int(m.split("_")[0]) for m in _marks(spark, path, TOUCHED)), default=0)
+    for day in days:
+        touch(spark, f"{path}/{TOUCHED}/{load}_{day.isoformat()}")
+
+
+def days_to_publish(spark: SparkSession, path: str) -> tuple[int, set[dt.date]]:
+    """Number of the table's last load, and the days touched since ``mark_published`` was last called."""
+    done = max(map(int, _marks(spark, path, PUBLISHED)), default=0)
+    marks = [m.split("_") for m in _marks(spark, path, TOUCHED)]
+    return max([done, *[int(n) for n, _ in marks]]), {dt.date.fromisoformat(day) for n, day in marks if int(n) > done}
+
+
+def mark_published(spark: SparkSession, path: str, load: int) -> None:
+    """Note that everything built from the table reflects its loads up to this one."""
+    touch(spark, f"{path}/{PUBLISHED}/{load}")
 
 
 def upsert(
@@ -269,25 +302,24 @@ def upsert(
         (in_t & take_b).alias("_updated"),
     )
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scratch = fresh_dir(spark, "upsert")
     merged.write.mode("errorifexists").parquet(scratch)
     staged = spark.read.parquet(scratch)
-    # One small aggregate: rows per id bucket among new keys, and the updated count.
-    per_bucket = staged.groupBy(F.when(F.col(NEW), _bucket(layout.keys, buckets)).alias("b")).agg(
-        F.count_if(NEW).alias("n"), F.count_if("_updated").alias("u")).collect()
-    sizes = {r["b"]: r["n"] for r in per_bucket if r["b"] is not None}
-    inserted, updated = sum(sizes.values()), sum(r["u"] for r in per_bucket)
+    inserted, updated = staged.agg(F.count_if(NEW), F.count_if("_updated")).first()
     out = staged.where(~F.col(NEW)).drop(NEW, "_updated")
     if inserted:
+        buckets = -(-inserted // ROWS_PER_RANGE)
+        sizes = {0: inserted} if buckets == 1 else dict(
+            staged.where(NEW).groupBy(_bucket(layout.keys, buckets)).count().collect())
         base = _read_high_water(spark, path, layout)
         # Reserve the ids before writing rows: a failed write leaves a gap, never a duplicate.
         _write_high_water(spark, path, base + inserted)
         new = assign_dense_ids(staged.where(F.col(NEW)).drop("id", NEW, "_updated"), layout.keys, base,
                                sizes, buckets)
         out = out.unionByName(new)
+    _mark_days(spark, path, days)
     try:
-        _write_days(out.select(*layout.stored_schema.fieldNames()), path)
+        write_days(out.select(*layout.stored_schema.fieldNames()), path)
     except Exception as e:
         raise RuntimeError(f"overwriting the touched days of {path} failed; merged days kept at {scratch}") from e
     # Only after the overwrite succeeded: until then the scratch copy holds the merged days.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from airtide.operators import ingest, staging, suite
 from airtide.operators.upsert import AIR_QUALITY_TABLE, WEATHER_TABLE, create_raw_table, raw_view, upsert
-from airtide.plans.common import air_quality_raw, all_relations, utc_now, warehouse_or_fresh, weather_raw
-from airtide.plans.warehouse import gate_tables, publish_marts
+from airtide.plans.common import air_quality_raw, utc_now, warehouse_or_fresh, weather_raw
+from airtide.plans.warehouse import gate_tables, refresh_marts
 from airtide.sources.tables import fresh_dir, materialize_table, path_exists, read_table, remove_own_dir
 
 
@@ -102,8 +102,9 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
     """The whole daily job; returns the rebuilt combined mart.
 
     Loads both feeds, stops when a raw table is empty, publishes the staging
-    views, rewrites the three marts and writes the check report. Check
-    failures are reported in that table, not raised.
+    views, brings the days that the loads touched up to date in the three marts
+    and writes the check report. Check failures are reported in that table, not
+    raised.
     """
     clock = run_clock or utc_now()
     wh = _prepare(spark, root, warehouse, "daily")
@@ -117,6 +118,6 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
     loaded_at = clock.replace(tzinfo=dt.timezone.utc)
     staging.publish_weather(spark, f"{wh}/raw/weather_hourly", loaded_at)
     staging.publish_air_quality(spark, f"{wh}/raw/air_quality", loaded_at)
-    published = publish_marts(all_relations(weather, air, loaded_at), wh)
+    published = refresh_marts(spark, wh, loaded_at)
     materialize_table(suite.run_checks(published, suite.project_suite()), f"{wh}/reports/check_results")
     return published["mart_combined_daily"]

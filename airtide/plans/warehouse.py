@@ -7,6 +7,7 @@ optional ``warehouse`` folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,18 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from airtide.operators import checks, marts, staging, suite
-from airtide.operators.upsert import AIR_QUALITY_TABLE, WEATHER_TABLE, raw_view
+from airtide.operators.upsert import (
+    AIR_QUALITY_TABLE,
+    DAY,
+    WEATHER_TABLE,
+    days_to_publish,
+    file_exists,
+    mark_published,
+    raw_view,
+    read_raw,
+    touch,
+    write_days,
+)
 from airtide.plans.common import (
     air_quality_raw,
     all_relations,
@@ -28,6 +40,8 @@ from airtide.sources.tables import materialize_table, path_exists, table_path
 
 
 MARTS = ("mart_daily_weather", "mart_daily_aqi", "mart_combined_daily")
+#: Empty file in the folder of a mart that is stored by day and was written to the end.
+BY_DAY = "_by_day"
 
 
 def stg_weather(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
@@ -66,6 +80,53 @@ def publish_marts(relations: dict[str, DataFrame], warehouse: str) -> dict[str,
     return published
 
 
+def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A mart as written in a warehouse, whether or not it is stored by day."""
+    return spark.read.parquet(f"{warehouse}/marts/{name}").drop(DAY)
+
+
+def _write_by_day(mart: DataFrame, path: str, days: list[dt.date] | None) -> DataFrame:
+    """Write a mart partitioned by day, all of it or only the given days, and return a scan of these."""
+    spark, stored = mart.sparkSession, mart.withColumn(DAY, F.col("date").cast("date"))
+    written = spark.read.schema(stored.schema)
+    if days is None:
+        stored.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path)
+        touch(spark, f"{path}/{BY_DAY}")
+        return written.parquet(path).drop(DAY)
+    write_days(stored, path)
+    # A day that has lost all its rows isn't among those written, so it is emptied by itself.
+    for day in set(days) - {r[0] for r in stored.select(DAY).distinct().collect()}:
+        if file_exists(spark, f"{path}/{DAY}={day}"):
+            spark.createDataFrame([], mart.schema).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
+    return written.parquet(path).where(F.col(DAY).isin(days)).drop(DAY)
+
+
+def refresh_marts(spark: SparkSession, warehouse: str, loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Bring the marts of a warehouse up to date with its raw tables; returns the staging views and the marts.
+
+    Only days that loads have touched since the last refresh are read and written. A warehouse whose marts aren't
+    stored by day gets them written in full. An interrupted refresh is made up for by the next one.
+    """
+    tables = {f"{warehouse}/raw/weather_hourly": WEATHER_TABLE, f"{warehouse}/raw/air_quality": AIR_QUALITY_TABLE}
+    pending = {path: days_to_publish(spark, path) for path in tables}
+    by_day = all(file_exists(spark, f"{warehouse}/marts/{m}/{BY_DAY}") for m in MARTS)
+    days = sorted(set().union(*[touched for _, touched in pending.values()])) if by_day else None
+
+    def relations(days: list[dt.date] | None) -> dict[str, DataFrame]:
+        raw = [read_raw(spark, path, layout) for path, layout in tables.items()]
+        raw = raw if days is None else [df.where(F.col(DAY).isin(days)) for df in raw]
+        return all_relations(*[df.select(*layout.columns) for df, layout in zip(raw, tables.values())], loaded_at)
+
+    if days != []:
+        built = relations(days)
+        # The combined mart joins the two written marts rather than aggregating the staging views again.
+        daily = [_write_by_day(built[m], f"{warehouse}/marts/{m}", days) for m in ("mart_daily_weather", "mart_daily_aqi")]
+        _write_by_day(marts.mart_combined_daily(*daily), f"{warehouse}/marts/mart_combined_daily", days)
+        for path, (load, _) in pending.items():
+            mark_published(spark, path, load)
+    return relations(None) | {m: read_mart(spark, warehouse, m) for m in MARTS}
+
+
 def published_relations(spark: SparkSession, warehouse: str) -> dict[str, DataFrame] | None:
     """Staging over the raw tables of a warehouse, with its marts as written; None before its first daily run."""
     raw, written = f"{warehouse}/raw", {m: f"{warehouse}/marts/{m}" for m in MARTS}
@@ -73,7 +134,7 @@ def published_relations(spark: SparkSession, warehouse: str) -> dict[str, DataFr
         return None
     relations = all_relations(raw_view(spark, f"{raw}/weather_hourly", WEATHER_TABLE),
                               raw_view(spark, f"{raw}/air_quality", AIR_QUALITY_TABLE))
-    return relations | {m: spark.read.parquet(p) for m, p in written.items()}
+    return relations | {m: read_mart(spark, warehouse, m) for m in MARTS}
 
 
 def combined_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +170,7 @@ def current_city_conditions(spark: SparkSession, root: str, warehouse: str | Non
 
     With a ``warehouse`` the mart written there is read; without one it is made from the raw tables.
     """
-    combined = spark.read.parquet(f"{warehouse}/marts/mart_combined_daily") if warehouse else combined_daily(spark, root)
+    combined = read_mart(spark, warehouse, "mart_combined_daily") if warehouse else combined_daily(spark, root)
     return marts.current_conditions(combined)
 
 
@@ -138,7 +199,7 @@ def table_row_counts(spark: SparkSession, root: str, warehouse: str | None = Non
         "mart_combined_daily": lambda: combined_daily(spark, root),
     }
     if warehouse:
-        builders |= {m: partial(spark.read.parquet, f"{warehouse}/marts/{m}") for m in MARTS}
+        builders |= {m: partial(read_mart, spark, warehouse, m) for m in MARTS}
 
     frames, counts = {}, {}
     for name, build in builders.items():
