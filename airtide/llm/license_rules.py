@@ -92,14 +92,11 @@ IDENTIFIERS = [
     ("ms-pl", "ms pl", ""), ("ms-rl", "ms rl", ""), ("postgresql", "postgresql", ""), ("ruby", "ruby", ""), ("0bsd", "0bsd", ""),
 ]
 
-def _up_to(times: int, pattern: str) -> str:
-    """The pattern, so many times at most. Only this spelling of a repetition may stand in a lookbehind."""
-    return f"(?:{pattern}{_up_to(times - 1, pattern)})?" if times else ""
-
-
-_PART = r"\d{1,9}:(?:\d{1,3}|\d[a-z]|only|or|later|clause|by|nc|nd|sa|pl|rl|exception) "
-#: What stands before an identifier: the tag, and other identifiers if several are given.
-TAGGED = "(?<=:identifier " + _up_to(6, rf"\d{{1,9}}:[a-z0-9]{{1,12}} {_up_to(5, _PART)}\d{{1,9}}:(?:or|and|with) ") + ")"
+#: One identifier after the tag or after another one, with the word that joins it to the next. A space goes before it.
+IDENTIFIER = (r"(?:(?<=:identifier )|(?<=:(?:or|and|with) )(?<!^)\G)(\d+:[a-z0-9]+ "
+              r"(?:\d+:(?:\d{1,3}|\d[a-z]|only|later|clause|by|nc|nd|sa|pl|rl|exception) |\d+:or \d+:later )*+"
+              r"(?:\d+:(?:or|and|with) )?)")
+TAGGED = "(?<=  )"
 
 #: Terms of Creative Commons licenses: each is written in short and in full, in five versions.
 CREATIVE_COMMONS = {

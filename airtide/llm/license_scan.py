@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.llm.license_rules import rules, signature
+from airtide.llm.license_rules import IDENTIFIER, rules, signature
 from airtide.llm.scratch import documents
 
 #: Phrases that always count, wherever their words stand in a row, whatever other signatures say.
@@ -25,10 +25,14 @@ WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
 
 
 def numbered_words(text: Column) -> Column:
-    """`` 0:first 1:second `` for a text that may mention a license, null for others. A-Z are lowered."""
+    """`` 0:first 1:second `` for a text that may mention a license, null for others. A-Z are lowered.
+
+    Every SPDX identifier has a second space before it.
+    """
     words = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
     numbered = F.transform(words, lambda w, i: F.concat(i.cast("string"), F.lit(":"), w))
-    return F.when(text.rlike(MENTION), F.concat(F.lit(" "), F.array_join(numbered, " "), F.lit(" ")))
+    joined = F.concat(F.lit(" "), F.array_join(numbered, " "), F.lit(" "))
+    return F.when(text.rlike(MENTION), F.regexp_replace(joined, IDENTIFIER, " $1"))
 
 
 def _first_number(place: Column) -> Column:

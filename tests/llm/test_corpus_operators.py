@@ -180,6 +180,18 @@ def test_token_ids_become_text_again(spark):
     assert found == {i: encoder.decode(encoder.encode([t or ""])[0]) for i, t in enumerate(texts)} | {9: None}
 
 
+def test_every_identifier_of_an_expression_counts(spark):
+    names = ["MIT", "ISC", "Zlib", "X11", "NCSA", "Unlicense", "MS-PL", "MS-RL", "PostgreSQL", "Ruby", "0BSD", "Apache-2.0", "EPL-1.0",
+             "GPL-2.0-or-later", "AFL-3.0", "OSL-3.0", "PHP-3.0", "ECL-2.0", "BSL-1.0", "SSPL-1.0"]
+    text = "SPDX-License-Identifier: " + " OR ".join(names) + " ruby and mit are words here"
+    df = spark.createDataFrame([(text,)], "text string").select(license_scan.numbered_words(F.col("text")).alias("n"))
+    found = df.select(F.inline(license_scan.detections(F.col("n")))).collect()
+    assert {r.label for r in found} == {
+        "mit", "isc", "zlib", "x11", "ncsa", "unlicense", "ms-pl", "ms-rl", "postgresql", "ruby", "0bsd", "apache-2", "epl-1", "gpl-2",
+        "afl-3", "osl-3", "php-3", "ecl-2", "bsl-1", "sspl-1"}
+    assert len(found) == len(names)
+
+
 def test_license_overlaps(spark):
     texts = ["GNU GPL, version 3 or later", "the GPL", "CC BY-NC 4.0", "Apache License 2.0; Apache License 2.0", "apple"]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
