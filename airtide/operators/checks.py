@@ -10,8 +10,9 @@ so Spark pre-aggregates before the shuffle and a very large group does not
 land whole in one task. The two ordered checks (sequential values and
 mutually exclusive ranges) cut each series into buckets of its ordering
 value, apply their window inside a bucket, and join in the neighbouring
-bucket's boundary value, so neither a big series nor an ungrouped table runs
-on a single partition.
+bucket's boundary value. These boundary values are passed on in the same way,
+over groups of buckets, so neither a big series nor an ungrouped table, nor all
+of its boundaries, come together in a single task.
 """
 
 from __future__ import annotations
@@ -260,16 +261,38 @@ def _default_bucket(value: Column, dtype: T.DataType, step) -> Column:
     return F.floor(value / F.lit(width))
 
 
+#: Buckets, in order, whose boundary values are passed on together.
+BUCKETS_TOGETHER = 10_000
+
+
+def _passed_on(edges: DataFrame, keys, bucket: str, edge: str, back: bool = False) -> DataFrame:
+    """For each bucket of a series the ``edge`` of the bucket before it, or with ``back`` of the one after it.
+
+    Takes one row per (keys, bucket). Groups of buckets hand theirs on to the next group, so one task sees the
+    boundaries of one group, or one boundary of every group.
+    """
+    dtype = edges.schema[bucket].dataType
+    place = F.unix_date(bucket) if isinstance(dtype, T.DateType) else F.col(bucket)
+    group = F.floor(place / F.lit(BUCKETS_TOGETHER)) if isinstance(dtype, (T.DateType, T.NumericType)) else F.lit(0)
+    edges = edges.select(*keys, bucket, edge, group.alias("_group"))
+    neighbour, outermost = (F.lead, F.min_by) if back else (F.lag, F.max_by)
+    inside = Window.partitionBy(*keys, "_group").orderBy(bucket)
+    between = Window.partitionBy(*keys).orderBy("_group")
+    ends = edges.groupBy(*keys, "_group").agg(outermost(edge, bucket).alias(edge)).select(
+        *keys, "_group", neighbour(edge).over(between).alias("_beyond"))
+    inner = edges.withColumn("_near", neighbour(edge).over(inside))
+    return null_safe_join(inner, ends, [*keys, "_group"], "left").select(
+        *keys, bucket, F.coalesce("_near", "_beyond").alias("_near"))
+
+
 def _prev_in_order(rows: DataFrame, keys, value: str, bucket: str) -> DataFrame:
     """Add ``_prev``, the previous value in (keys) order, computed bucket by bucket."""
     inner = Window.partitionBy(*keys, bucket).orderBy(F.col(value))
     with_prev = rows.withColumn("_prev", F.lag(value).over(inner))
     tails = with_prev.where(F.col("_prev").isNotNull())
-    bucket_last = rows.groupBy(*keys, bucket).agg(F.max(value).alias("_last"))
-    before = bucket_last.select(
-        *keys, bucket, F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_before"))
+    before = _passed_on(rows.groupBy(*keys, bucket).agg(F.max(value).alias("_last")), keys, bucket, "_last")
     heads = null_safe_join(with_prev.where(F.col("_prev").isNull()).drop("_prev"), before, [*keys, bucket], "left")
-    return tails.unionByName(heads.withColumnRenamed("_before", "_prev"))
+    return tails.unionByName(heads.withColumnRenamed("_near", "_prev"))
 
 
 def check_sequential_values(df: DataFrame, column: str, interval=1, datepart: str | None = None, group_by=(),
@@ -313,11 +336,10 @@ def check_mutually_exclusive_ranges(df: DataFrame, lower, upper, partition_by=()
 
     inner = Window.partitionBy(*keys, "_bucket").orderBy("lower_bound", "upper_bound")
     with_next = chained.withColumn("_next", F.lead("lower_bound").over(inner))
-    bucket_first = chained.groupBy(*keys, "_bucket").agg(F.min("lower_bound").alias("_first"))
-    after = bucket_first.select(
-        *keys, "_bucket", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_after"))
+    after = _passed_on(chained.groupBy(*keys, "_bucket").agg(F.min("lower_bound").alias("_first")), keys, "_bucket", "_first",
+                       back=True)
     lasts = null_safe_join(with_next.where(F.col("_next").isNull()).drop("_next"), after, [*keys, "_bucket"], "left")
-    ordered = with_next.where(F.col("_next").isNotNull()).unionByName(lasts.withColumnRenamed("_after", "_next"))
+    ordered = with_next.where(F.col("_next").isNotNull()).unionByName(lasts.withColumnRenamed("_near", "_next"))
 
     lo, hi, nxt = F.col("lower_bound"), F.col("upper_bound"), F.col("_next")
     proper = (lo <= hi) if zero_length_range_allowed else (lo < hi)
