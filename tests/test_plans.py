@@ -101,7 +101,8 @@ def test_ordered_checks_window_per_bucket(spark):
     for job in (quality.hourly_gaps, quality.overlapping_reading_hours):
         text = plan_text(job(spark, scale_dir("sf0.01")), "simple")
         windows = [line for line in text.splitlines() if "Window [" in line]
-        assert windows and all("_bucket" in w for w in windows)
+        # Within a bucket, within a group of buckets, or over one boundary of each group.
+        assert windows and all("_bucket" in w or "_group" in w for w in windows)
 
 
 def test_not_constant_needs_no_distinct_aggregation(spark):
