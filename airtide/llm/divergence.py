@@ -21,7 +21,7 @@ from airtide.llm.scratch import documents, kept
 from airtide.llm.words import word_blocks
 
 #: Bytes of the prefixes that are refined, before complete terms. They are held in 64 bits, so 8 is the most.
-PREFIXES = (4, 8)
+PREFIXES = (2, 4)
 WHOLE = 0
 #: Documents of its language that a term needs.
 FEWEST_DOCUMENTS = 3
