@@ -12,6 +12,7 @@ unlikely that is by chance: two are enough for a rare name, a common word takes
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +35,61 @@ TERM = r"\p{L}{3,}+"
 REMOVE_FROM, GENERALISE_FROM = 0.8, 0.6
 #: Texts are near copies if they agree on one of so many samples of so many words each.
 SAMPLES, SAMPLE_WORDS = 16, 5
+#: Matches or spans of a text that are handled together.
+BLOCK = 100
+#: Groups into which equal texts are dealt when they learn which terms to hide.
+COPY_PARTS = 32
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "", "vague": "[TERM]"}
 
 
-def places(text: Column, pattern: str) -> Column:
-    """Successive matches in a text as structs of ``start``, ``end`` (exclusive) and ``value``, in characters."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it. The result is copied once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _cut(items: Column, size: int) -> Column:
+    """An array cut into arrays of so many items; an empty one gives one empty part."""
+    return F.transform(F.sequence(F.lit(0), F.call_function("div", F.size(items) - 1, F.lit(size)).cast("int")),
+                       lambda b: F.slice(items, b * size + 1, F.lit(size)))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items, in two steps, since each slice takes time for the whole array."""
+    return F.flatten(F.transform(_cut(items, BLOCK * BLOCK), lambda part: _cut(part, BLOCK)))
+
+
+def places(text: Column, pattern: str | Column) -> Column:
+    """Successive matches in a text as structs of ``start``, ``end`` (exclusive) and ``value``, in characters.
+
+    Places are counted from the start of each block of matches, then moved by the length of all earlier blocks. Arrays
+    that grow by one item at a time would take time in proportion to the square of the matches.
+    """
+    pattern = F.lit(pattern)
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     nothing = F.array().cast("array<struct<start: int, end: int, value: string>>")
 
     def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
+        start = state["at"] + x["gap"]
         end = start + F.length(x["value"])
         here = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(here)).alias("out"))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("out")), add, lambda s: s["out"])
+    def move(out: Column, by: Column) -> Column:
+        return F.transform(out, lambda p: F.struct(
+            (p["start"] + by).alias("start"), (p["end"] + by).alias("end"), p["value"].alias("value")))
+
+    def join(state: Column, block: Column) -> Column:
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(
+            state["out"], F.array(move(block["out"], state["at"]))).alias("out"))
+
+    def placed(pairs: Column) -> Column:
+        within = F.transform(_blocks(pairs), lambda block: F.aggregate(
+            block, F.struct(F.lit(0).alias("at"), nothing.alias("out")), add))
+        return F.aggregate(within, F.struct(F.lit(0).alias("at"), F.array().cast(
+            "array<array<struct<start: int, end: int, value: string>>>").alias("out")), join, lambda s: F.flatten(s["out"]))
+
+    gaps = F.transform(between, F.length)
+    return _bound(found, lambda f: _bound(F.arrays_zip(F.slice(gaps, F.lit(1), F.size(f)).alias("gap"), f.alias("value")), placed))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -74,11 +114,14 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(of_kind, PATTERNS))
 
 
-def _terms(text: Column) -> Column:
-    """Terms of a whole text, lower-cased, with their places. Parts of an address are no terms."""
+def _places_of(terms: Column, text: Column) -> Column:
+    """Places of the given lower-case terms in a whole text. Parts of an address are no terms."""
+    # Lower-casing turns a dotted capital I into two characters, which match no single one.
+    either = F.regexp_replace(F.array_join(terms, "|"), "i\u0307", "(?:i\u0307|\u0130)")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), either, F.lit(r")(?!\p{L})"))
     ends = F.concat(F.array(F.lit(0)), F.transform(places(text, PATTERNS["email"]), lambda p: p["end"]))
     gaps = F.arrays_zip(F.split(text, PATTERNS["email"], -1).alias("text"), ends.alias("at"))
-    return F.flatten(F.transform(gaps, lambda g: F.transform(places(g["text"], TERM), lambda t: F.struct(
+    return F.flatten(F.transform(gaps, lambda g: F.transform(places(g["text"], pattern), lambda t: F.struct(
         F.lower(t["value"]).alias("term"), (t["start"] + g["at"]).alias("start"), (t["end"] + g["at"]).alias("end")))))
 
 
@@ -123,19 +166,22 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     classes = kept(near_copies(texts), "private")
     total = docs.select("text_hash").distinct().count()
-    mentions = texts.select("text_hash", F.explode("values").alias("value")).join(classes, "text_hash")
+    mentions = kept(texts.select("text_hash", F.explode("values").alias("value")).join(classes, "text_hash"), "private")
     repeated = kept(mentions.groupBy("value").agg(F.count_distinct("class").alias("of_value")).where("of_value > 1"), "private")
-    holders = mentions.join(repeated, "value").groupBy("text_hash", "class").agg(F.collect_set("value").alias("values"))
-    pairs = texts.select("text_hash", "words").join(holders, "text_hash").select(
-        "class", "words", F.explode("values").alias("value")).select("class", "value", F.explode("words").alias("term"))
-    together = kept(pairs.distinct().groupBy("value", "term").agg(F.count("*").alias("both")).where("both > 1").join(
-        repeated, "value"), "private")
+    holders = mentions.join(repeated.select("value"), "value")
+    words = texts.select("text_hash", F.explode("words").alias("term"))
+    near = kept(words.join(classes, "text_hash").groupBy("term").agg(F.count_distinct("class").alias("of_term")), "private")
+    # A more frequent term tells too little even of the most frequent value, so it is not paired with any.
+    most = repeated.agg(F.max("of_value")).first()[0] or 0
+    ceiling = total * (most / max(total, 1)) ** GENERALISE_FROM + 1
+    rare = near.where(F.col("of_term").between(2, ceiling)).select("term")
+    told = words.join(holders.select("text_hash"), "text_hash", "left_semi").join(rare, "term", "left_semi")
+    together = kept(told.join(holders, "text_hash").select("class", "value", "term").distinct().groupBy(
+        "value", "term").agg(F.count("*").alias("both")).where("both > 1").join(repeated, "value"), "private")
 
     seen = docs.select("text_hash", F.explode(_words(F.col("text"))).alias("term"))
     tried = seen.agg(F.approx_count_distinct("term")).first()[0] * repeated.count()
     # A term is at least as frequent in the corpus as in texts with personal data, so what fails there needs no full count.
-    near = texts.select("text_hash", F.explode("words").alias("term")).join(classes, "text_hash").groupBy("term").agg(
-        F.count_distinct("class").alias("of_term"))
     likely = kept(_telling(together.join(near, "term"), total, tried).select("value", "term", "both", "of_value"), "private")
     by_term = seen.join(likely.select("term").distinct(), "term", "left_semi").distinct().join(
         classes, "text_hash", "left").groupBy("term").agg(
@@ -164,26 +210,42 @@ def find_private(docs: DataFrame) -> DataFrame:
     told = told.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("told"))
     span = lambda kind, s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     share = lambda t: F.element_at("told", t["term"])
-    terms = F.transform(F.filter(_terms(F.col("text")), lambda t: share(t).isNotNull()), lambda t: span(
+    terms = F.transform(F.filter(_places_of(F.map_keys("told"), F.col("text")), lambda t: share(t).isNotNull()), lambda t: span(
         F.when(share(t) >= REMOVE_FROM, "term").otherwise("vague"), t))
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
-    return found.join(told, "text_hash", "left").select(
+    # Copies of a text are spread over many tasks.
+    told = told.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))))
+    found = found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int"))
+    return found.join(told, ["text_hash", "part"], "left").select(
         "doc_id", "text_hash", F.transform("data", lambda d: span(d["kind"], d)).alias("data"),
         F.coalesce(F.when(F.col("told").isNotNull(), F.array_sort(terms)), none).alias("terms"))
 
 
 def hide(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by the placeholder of its kind; of spans that overlap, by the first one's."""
+    """The text with every span replaced by the placeholder of its kind; of spans that overlap, by the first one's.
+
+    The text is cut once for each block of spans, and each span looks only into its block's part.
+    """
     labels = F.create_map(*[F.lit(x) for pair in PLACEHOLDERS.items() for x in pair])
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], F.concat(
-            state["out"], gap, F.element_at(labels, s["kind"]))).otherwise(state["out"]).alias("out"))
+    def block_hidden(state: Column, block: Column) -> Column:
+        until = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        part = F.substring(text, state["at"] + 1, until - state["at"])
+
+        def add(inner: Column, s: Column) -> Column:
+            gap = F.substring(inner["part"], inner["at"] - state["at"] + 1, s["start"] - inner["at"])
+            return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), inner["part"].alias("part"), F.when(
+                s["start"] >= inner["at"], F.concat(inner["out"], gap, F.element_at(labels, s["kind"]))).otherwise(
+                inner["out"]).alias("out"))
+
+        start = F.struct(state["at"].alias("at"), part.alias("part"), F.lit("").alias("out"))
+        return F.aggregate(block, start, add, lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out")))
 
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind")])))
-    return F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return _bound(ordered, lambda o: F.aggregate(
+        _blocks(o), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), block_hidden,
+        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text)))))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
