@@ -27,8 +27,10 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, table: str, quaran
                        run_clock: dt.datetime | None = None) -> dict:
     """Process every landed file not seen before, then stop (``availableNow``).
 
-    ``feed`` is 'weather' or 'air_quality'. Returns the number of
-    micro-batches run and the rows they inserted and updated.
+    ``feed`` is 'weather' or 'air_quality'. Every micro-batch rewrites the days
+    it touches, so a large backlog should go in few of them: without
+    ``max_files_per_trigger`` it is one. Returns the number of micro-batches run
+    and the rows they inserted and updated.
     """
     load = _LOADERS[feed]
     reader = spark.readStream.schema(FEED)
