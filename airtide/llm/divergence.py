@@ -23,6 +23,8 @@ from airtide.llm.words import word_blocks
 #: Bytes of the prefixes that are refined, before complete terms. They are held in 64 bits, so 8 is the most.
 PREFIXES = (2, 4)
 WHOLE = 0
+#: Most prefixes that are sent to every task. More are joined by a shuffle.
+SENT_PREFIXES = 500_000
 #: Documents of its language that a term needs.
 FEWEST_DOCUMENTS = 3
 #: Shares are whole numbers of billionths.
@@ -118,9 +120,13 @@ def frequent_terms(parts: DataFrame, fewest: int = FEWEST_DOCUMENTS) -> DataFram
         level = parts.where(F.col("width") == width)
         if alive is not None:
             shorter = alive.select("lang", F.col("part").alias("prefix"))
+            # Few prefixes go to the terms, so that the terms need not be shuffled to them.
+            if shorter.count() <= SENT_PREFIXES:
+                shorter = F.broadcast(shorter)
             level = level.withColumn("prefix", F.substring("part", 1, before)).join(shorter, ["lang", "prefix"], "left_semi")
         if width != WHOLE:
-            alive = level.groupBy("lang", "part").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= fewest)
+            alive = kept(level.groupBy("lang", "part").agg(F.sum("docs").alias("docs")).where(
+                F.col("docs") >= fewest).select("lang", "part"), "prefixes")
             before = width
     # All sources of a term meet in one place, so that one shuffle serves both sums.
     uses = level.repartition("lang", "part").groupBy("lang", "part", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))

@@ -62,5 +62,24 @@ def test_counts_survive_being_handed_on_early(spark, monkeypatch):
     assert {tuple(r) for r in divergence.source_divergence(docs).collect()} == expected(rows)
 
 
+def test_terms_are_not_shuffled_to_few_prefixes(spark, monkeypatch):
+    rows = [("one two three", "en", s, 1, "x") for s in "aabbb"]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = divergence.count_parts(docs)
+        few = divergence.frequent_terms(parts)
+        plan = few._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        # With too many prefixes to send, the terms found are the same.
+        monkeypatch.setattr(divergence, "SENT_PREFIXES", 0)
+        many = divergence.frequent_terms(parts)
+        assert "SortMergeJoin" in many._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect())) != []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
